@@ -17,6 +17,7 @@ from candlewick.operators import features as fx
 from candlewick.operators import indicators as ix
 from candlewick.operators import metrics as mx
 from candlewick.operators import portfolio as px
+from candlewick.operators import scoring as sc
 from candlewick.schemas import BAR_VALUES, WIDE_FEATURES
 from candlewick.session import materialize
 from candlewick.sources import bars as bx
@@ -381,3 +382,72 @@ def strategy_return_quantiles(spark: SparkSession, root: str, accuracy: int = 10
         F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return out.select("strategy_id", "n", F.col("_q")[0].alias("p05"), F.col("_q")[1].alias("p50"),
                       F.col("_q")[2].alias("p95"))
+
+
+# ---------------------------------------------------------------- scoring
+
+
+def network(spark: SparkSession, root: str) -> sc.AllocationNetwork:
+    return sc.AllocationNetwork.from_table(read_table(spark, root, "policy_params"))
+
+
+def _legs(spark, root):
+    return fx.universe_legs(universes(spark, root))
+
+
+def lookback_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Per strategy decision, the 443-value observation (float32)."""
+    return sc.lookback_vectors(split_rows(spark, root), ledger_rows(spark, root))
+
+
+def score_observations(spark: SparkSession, root: str) -> DataFrame:
+    """The network's clipped action for every strategy observation."""
+    return sc.score(spark, lookback_vectors(spark, root), network(spark, root))
+
+
+def complete_holdings(spark: SparkSession, root: str) -> DataFrame:
+    holdings = read_table(spark, root, "holdings").select(
+        "account_id", "universe_id", "symbol", "weight", "as_of")
+    return sc.complete_holdings(holdings, _legs(spark, root))
+
+
+def latest_lookback_vector(spark: SparkSession, root: str) -> DataFrame:
+    """Per account, its universe's newest 20 feature rows then its holdings."""
+    windows = sc.latest_windows(fx.zscore(raw_rows(spark, root)))
+    obs = sc.account_observations(windows, complete_holdings(spark, root))
+    return obs.select("account_id", "date", "obs")
+
+
+def recommendation_rows(spark: SparkSession, root: str) -> DataFrame:
+    windows = sc.latest_windows(fx.zscore(raw_rows(spark, root)))
+    obs = sc.account_observations(windows, complete_holdings(spark, root))
+    scored = sc.score(spark, obs, network(spark, root))
+    return materialize(sc.recommendations(scored, _legs(spark, root)))
+
+
+def recommend_weights(spark: SparkSession, root: str) -> DataFrame:
+    return recommendation_rows(spark, root).select(
+        "account_id", "date", "symbol", "weight", "weight_change")
+
+
+def weight_changes(spark: SparkSession, root: str) -> DataFrame:
+    return recommendation_rows(spark, root).select(
+        "account_id", "symbol", "current", F.col("weight").alias("recommended"),
+        F.col("weight_change").alias("change"))
+
+
+def recommendation_json(spark: SparkSession, root: str) -> DataFrame:
+    return sc.recommendation_json(recommendation_rows(spark, root))
+
+
+def recommendation_messages(spark: SparkSession, root: str) -> DataFrame:
+    return sc.recommendation_messages(recommendation_rows(spark, root))
+
+
+def softmax_weights(spark: SparkSession, root: str) -> DataFrame:
+    return sc.momentum_softmax(raw_rows(spark, root))
+
+
+def policy_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Closed-loop run of the allocation network on every universe's test split."""
+    return sc.policy_backtest(spark, split_rows(spark, root), network(spark, root))

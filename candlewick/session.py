@@ -85,3 +85,30 @@ def materialize(df):
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED_CONF = "spark.candlewick.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (like ``--py-files``).
+
+    Needed by the few steps that run Python on executors (the network, the
+    closed-loop backtest, stateful streams, the exchange reader).  Zips the
+    installed package once per Spark context into the shared folder.
+    """
+    if spark.conf.get(_SHIPPED_CONF, "false") == "true":
+        return
+    import zipfile
+
+    import candlewick
+    pkg_dir = os.path.dirname(os.path.abspath(candlewick.__file__))
+    out = os.path.join(new_work_dir(spark, "pyfiles"), "candlewick.zip")
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(base, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(out)
+    spark.conf.set(_SHIPPED_CONF, "true")

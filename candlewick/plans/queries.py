@@ -17,10 +17,15 @@ from candlewick.operators import features as fx
 from candlewick.operators import indicators as ix
 from candlewick.operators import metrics as mx
 from candlewick.operators import portfolio as px
+from candlewick.operators import ingest as ig
+from candlewick.operators import quality as qx
+from candlewick.operators import rewards as rw
 from candlewick.operators import scoring as sc
-from candlewick.schemas import BAR_VALUES, WIDE_FEATURES
-from candlewick.session import materialize
+from candlewick.schemas import BAR_VALUES, EXCHANGE_PAGES, PRICE_BARS, WIDE_FEATURES
+from candlewick.session import materialize, new_work_dir
 from candlewick.sources import bars as bx
+from candlewick.sources import pages as pg
+from candlewick.sources import sinks as sk
 from candlewick.sources.tables import read_table
 
 # ---------------------------------------------------------------- inputs
@@ -93,14 +98,6 @@ def filter_symbols(spark: SparkSession, root: str, symbols=None) -> DataFrame:
     return bx.filter_symbols(bars(spark, root), chosen)
 
 
-def sort_bars(spark: SparkSession, root: str) -> DataFrame:
-    """Clean bars numbered 1.. in date order within each symbol."""
-    from pyspark.sql import Window
-    w = Window.partitionBy("symbol").orderBy("date")
-    return bars(spark, root).select("symbol", "date", F.row_number().over(w).alias("row_number"),
-                                    *BAR_VALUES)
-
-
 def latest_bars(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """Each symbol's n most recent bars, values rounded to two decimals."""
     from pyspark.sql import Window
@@ -451,3 +448,176 @@ def softmax_weights(spark: SparkSession, root: str) -> DataFrame:
 def policy_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Closed-loop run of the allocation network on every universe's test split."""
     return sc.policy_backtest(spark, split_rows(spark, root), network(spark, root))
+
+
+# ---------------------------------------------------------------- rewards
+
+
+def reward_log(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "reward_log").select("run_id", "step", "reward", "done", "logged_at")
+
+
+def run_reward_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per training run, steps and total reward of each completed episode."""
+    return rw.episode_totals(reward_log(spark, root))
+
+
+def reward_block_means(spark: SparkSession, root: str, k: int = rw.BLOCK_EPISODES) -> DataFrame:
+    """Mean episode total of each complete block of k episodes per run."""
+    return rw.block_means(rw.episode_totals(reward_log(spark, root)), k)
+
+
+# ---------------------------------------------------------------- pages and ingest
+
+
+def exchange_pages(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "exchange_pages").select(*EXCHANGE_PAGES.fieldNames())
+
+
+def symbol_map(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "symbol_map").select("exchange", "symbol", "pair", "quote_currency")
+
+
+def landed_bars(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "price_bars").select(*PRICE_BARS.fieldNames())
+
+
+def binance_pages_to_bars(spark: SparkSession, root: str) -> DataFrame:
+    return pg.pages_to_bars(exchange_pages(spark, root), "binance")
+
+
+def upbit_pages_to_bars(spark: SparkSession, root: str) -> DataFrame:
+    return pg.pages_to_bars(exchange_pages(spark, root), "upbit")
+
+
+def quarantine_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Fetched pages that yield no candle, with the reason."""
+    status = pg.page_status(exchange_pages(spark, root))
+    return status.where(F.col("reason").isNotNull()).select(
+        "page_id", "exchange", "pair", "status", "reason")
+
+
+def page_ranges(spark: SparkSession, root: str) -> DataFrame:
+    return pg.page_cursors(exchange_pages(spark, root))
+
+
+def map_exchange_symbols(spark: SparkSession, root: str, exchange: str = "binance") -> DataFrame:
+    """Each stored symbol with its pair on an exchange (null when it has none)."""
+    syms = landed_bars(spark, root).select("symbol").distinct()
+    pairs = symbol_map(spark, root).where(F.col("exchange") == exchange).select("symbol", "pair")
+    out = syms.join(pairs, "symbol", "left")
+    return out.select("symbol", F.lit(exchange).alias("exchange"), "pair")
+
+
+def _incoming(spark, root, exchange="binance"):
+    return ig.incoming_bars(exchange_pages(spark, root), symbol_map(spark, root), exchange)
+
+
+def new_bars(spark: SparkSession, root: str) -> DataFrame:
+    return ig.new_bars(_incoming(spark, root), landed_bars(spark, root)).select(
+        "symbol", "date", *BAR_VALUES)
+
+
+def union_bars(spark: SparkSession, root: str) -> DataFrame:
+    return ig.union_bars(landed_bars(spark, root), exchange_pages(spark, root), symbol_map(spark, root))
+
+
+def reconcile_pages_with_store(spark: SparkSession, root: str) -> DataFrame:
+    return ig.reconcile(_incoming(spark, root), bars(spark, root))
+
+
+def upsert_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Merge decoded binance candles into a copy of the bar store; incoming wins.
+
+    The store is written partitioned by symbol, the touched partitions are
+    rewritten through a staging folder, and the merged store is returned.
+    """
+    store = new_work_dir(spark, "bar-store") + "/binance"
+    sk.write_bar_store(bars(spark, root), store)
+    sk.upsert_bars(spark, store, _incoming(spark, root))
+    return sk.read_bar_store(spark, store)
+
+
+def append_new_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Append only new decoded binance candles to a copy of the bar store.
+
+    Returns the appended rows.  The append is idempotent: a second run with
+    the same candles appends nothing.
+    """
+    store = new_work_dir(spark, "bar-store") + "/binance"
+    sk.write_bar_store(bars(spark, root), store)
+    keys_before = ig.stored_keys(landed_bars(spark, root))
+    incoming = _incoming(spark, root).join(keys_before, ["symbol", "date"], "left_anti")
+    sk.append_new_bars(spark, store, incoming)
+    after = sk.read_bar_store(spark, store)
+    return after.join(keys_before, ["symbol", "date"], "left_anti")
+
+
+def ingest_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Decode both exchanges' pages and merge them into one store per exchange.
+
+    The binance store starts as the clean stored bars; the upbit store
+    starts empty.  Stores are written under the shared folder and returned
+    with an ``exchange`` column.
+    """
+    base = new_work_dir(spark, "bar-stores")
+    pages = exchange_pages(spark, root)
+    smap = symbol_map(spark, root)
+    sk.write_bar_store(bars(spark, root), f"{base}/binance")
+    out = []
+    for exchange in ("binance", "upbit"):
+        sk.upsert_bars(spark, f"{base}/{exchange}", ig.incoming_bars(pages, smap, exchange))
+        out.append(sk.read_bar_store(spark, f"{base}/{exchange}")
+                   .withColumn("exchange", F.lit(exchange)))
+    return out[0].unionByName(out[1]).select("exchange", "symbol", "date", *BAR_VALUES)
+
+
+def ingest_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per exchange and symbol: candles fetched and keys new to that store."""
+    pages = exchange_pages(spark, root)
+    smap = symbol_map(spark, root)
+    incoming = (ig.incoming_bars(pages, smap, "binance").withColumn("exchange", F.lit("binance"))
+                .unionByName(ig.incoming_bars(pages, smap, "upbit").withColumn("exchange", F.lit("upbit"))))
+    return ig.ingest_counts(incoming, landed_bars(spark, root))
+
+
+def sort_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Rewrite the clean bars partitioned by symbol in date order and read them back."""
+    store = new_work_dir(spark, "sorted-bars")
+    sk.write_bar_store(bars(spark, root), store)
+    from pyspark.sql import Window
+    w = Window.partitionBy("symbol").orderBy("date")
+    return sk.read_bar_store(spark, store).select(
+        "symbol", "date", F.row_number().over(w).alias("row_number"), *BAR_VALUES)
+
+
+def ensure_bars_table(spark: SparkSession, root: str) -> DataFrame:
+    """Store clean landed rows in a bar table and quarantine rows breaking its rules."""
+    base = new_work_dir(spark, "bar-table")
+    return sk.ensure_bars_table(spark, f"{base}/bars", landed_bars(spark, root), f"{base}/quarantine")
+
+
+def scan_bars_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Round trip through per-symbol CSV files: write one file per symbol, read them back."""
+    folder = new_work_dir(spark, "bar-csv")
+    clean = bars(spark, root)
+    written = sk.write_bars_csv(clean, folder).collect()
+    symbols = sorted(r["symbol"] for r in written)
+    return bx.scan_bars_csv(spark, folder, symbols)
+
+
+# ---------------------------------------------------------------- quality
+
+
+def bar_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    return qx.bar_quality_report(landed_bars(spark, root), bars(spark, root))
+
+
+def validate_weights(spark: SparkSession, root: str) -> DataFrame:
+    return qx.validate_weights(target_weights(spark, root), _legs(spark, root))
+
+
+def universe_coverage(spark: SparkSession, root: str) -> DataFrame:
+    holdings = read_table(spark, root, "holdings").select("universe_id", "account_id")
+    rows = fx.with_split(raw_rows(spark, root).select("universe_id", "date", "fidx"))
+    return qx.universe_coverage(universes(spark, root), rows, target_weights(spark, root), holdings)

@@ -108,36 +108,40 @@ def scan_bars_csv(spark: SparkSession, folder: str, symbols: Sequence[str],
 def scan_bars_jdbc(spark: SparkSession, url: str, symbols: Sequence[str] | None = None,
                    start_date: DateLike = None, end_date: DateLike = None,
                    table: str = "ohlcv_daily", properties: dict | None = None,
-                   num_partitions: int = 8) -> DataFrame:
+                   upper_case_names: bool = False) -> DataFrame:
     """Read bars from a relational table, bounds and symbols applied in the query.
 
-    The symbol list and date bounds go into the SELECT sent to the database
-    (as predicates of the JDBC scan), so only matching rows travel.  An
-    unknown symbol gives no rows.
+    The symbol list and date bounds go into the SELECT sent to the database,
+    so only matching rows travel.  An unknown symbol gives no rows.  Column
+    names are quoted (``date``, ``open`` and ``close`` are reserved words in
+    many databases); ``upper_case_names`` matches databases that fold
+    unquoted names to upper case.
     """
-    cols = ", ".join(["symbol", "date", *BAR_VALUES])
+    def ident(c: str) -> str:
+        return '"' + (c.upper() if upper_case_names else c) + '"'
+
+    cols = ", ".join(ident(c) for c in ["symbol", "date", *BAR_VALUES])
     where = []
     if symbols is not None:
         if not symbols:
             where.append("1 = 0")
         else:
             quoted = ", ".join("'" + s.replace("'", "''") + "'" for s in symbols)
-            where.append(f"symbol IN ({quoted})")
+            where.append(f"{ident('symbol')} IN ({quoted})")
     start, end = _as_date(start_date), _as_date(end_date)
     if start is not None:
-        where.append(f"date >= DATE('{start.isoformat()}')")
+        where.append(f"{ident('date')} >= CAST('{start.isoformat()}' AS DATE)")
     if end is not None:
-        where.append(f"date <= DATE('{end.isoformat()}')")
+        where.append(f"{ident('date')} <= CAST('{end.isoformat()}' AS DATE)")
     clause = (" WHERE " + " AND ".join(where)) if where else ""
     query = f"(SELECT {cols} FROM {table}{clause}) bars"
     reader = spark.read.format("jdbc").option("url", url).option("dbtable", query)
     for k, v in (properties or {}).items():
         reader = reader.option(k, v)
     df = reader.load()
-    out = df.select(F.col("symbol").cast("string").alias("symbol"),
-                    F.col("date").cast("date").alias("date"),
-                    *[F.col(c).cast("double").alias(c) for c in BAR_VALUES])
-    return out
+    return df.select(F.col("symbol").cast("string").alias("symbol"),
+                     F.col("date").cast("date").alias("date"),
+                     *[F.col(c).cast("double").alias(c) for c in BAR_VALUES])
 
 
 def load_bars(spark: SparkSession, source: str, fmt: str = "parquet",

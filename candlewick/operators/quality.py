@@ -11,6 +11,8 @@ from candlewick.sources.bars import no_null_values
 MAX_SYMBOL_CHARS = 10
 LATE_SECONDS = 48 * 3600
 SUM_TOLERANCE = 1e-6
+# Float slack so a sum exactly 1e-6 from one in decimals is not judged by rounding.
+FLOAT_SLACK = 1e-12
 
 
 def _has_null(cols) -> F.Column:
@@ -81,15 +83,24 @@ def validate_weights(weights: DataFrame, legs: DataFrame) -> DataFrame:
     s = F.col("symbol")
     is_leg = (s == F.col("sym0")) | (s == F.col("sym1")) | (s == F.lit(CASH))
     is_leg = F.coalesce(is_leg, F.lit(False))
+    w = F.col("weight")
     out = tagged.groupBy("strategy_id", "date").agg(
         F.count_distinct(F.when(is_leg, s)).cast("int").alias("n_legs"),
-        F.count_distinct(F.when(is_leg & F.col("weight").isNull(), s)).cast("int").alias("null_legs"),
+        F.count_distinct(F.when(is_leg & w.isNull(), s)).cast("int").alias("null_legs"),
         F.count_distinct(F.when(~is_leg, s)).cast("int").alias("foreign"),
-        F.coalesce(F.sum(F.when(is_leg, F.col("weight"))), F.lit(0.0)).alias("weight_sum"),
-        F.coalesce(F.min(F.when(is_leg, F.col("weight"))), F.lit(0.0)).alias("_min"))
+        F.max(F.when(s == F.col("sym0"), w)).alias("_w0"),
+        F.max(F.when(s == F.col("sym1"), w)).alias("_w1"),
+        F.max(F.when(s == F.lit(CASH), w)).alias("_wc"),
+        F.coalesce(F.min(F.when(is_leg, w)), F.lit(0.0)).alias("_min"))
+    # Summed in leg order, so the result does not depend on row order.
+    total = (F.coalesce("_w0", F.lit(0.0)) + F.coalesce("_w1", F.lit(0.0))
+             + F.coalesce("_wc", F.lit(0.0)))
+    out = out.withColumn("weight_sum", total)
     valid = ((F.col("n_legs") == 3) & (F.col("null_legs") == 0) & (F.col("foreign") == 0)
-             & (F.col("_min") >= 0) & (F.abs(F.col("weight_sum") - 1) <= SUM_TOLERANCE))
-    return out.withColumn("valid", valid).drop("_min")
+             & (F.col("_min") >= 0)
+             & (F.abs(F.col("weight_sum") - 1) <= SUM_TOLERANCE + FLOAT_SLACK))
+    return (out.withColumn("valid", valid)
+            .select("strategy_id", "date", "n_legs", "null_legs", "foreign", "weight_sum", "valid"))
 
 
 def universe_coverage(universes: DataFrame, split_rows: DataFrame, weights: DataFrame,

@@ -62,28 +62,32 @@ def decayed_sums(df: DataFrame, specs: Sequence[tuple[str, str, float]],
             raise ValueError(f"decay must lie in [0, 1): {d}")
     size = block_size([d for _, _, d in rest])
     blk, pos = "_ewm_block", "_ewm_pos"
-    df = (df.withColumn(blk, F.floor(F.col(row) / F.lit(size)))
-            .withColumn(pos, F.col(row) - F.col(blk) * F.lit(size)))
-    in_block = (Window.partitionBy(*partition, blk).orderBy(row)
-                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    parts = ", ".join(partition)
+    df = df.withColumns({blk: F.expr(f"floor({row} / {size})"),
+                         pos: F.expr(f"{row} - floor({row} / {size}) * {size}")})
+    in_block = (f"PARTITION BY {parts}, {blk} ORDER BY {row} "
+                f"ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW")
     # Ordered by (block, row) like the in-block window, so both share one sort.
-    before = (Window.partitionBy(*partition).orderBy(blk, row)
-              .rowsBetween(Window.unboundedPreceding, -1))
-    j = F.col(pos)
-    locals_ = {}
-    for x, out, d in rest:
-        locals_[f"_loc_{out}"] = (F.pow(F.lit(d), j)
-                                  * F.sum(F.col(x) * F.pow(F.lit(d), -j)).over(in_block))
+    before = (f"PARTITION BY {parts} ORDER BY {blk}, {row} "
+              f"ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+    locals_ = {f"_loc_{out}": F.expr(f"pow({_lit(d)}, {pos}) * sum({x} * pow({_lit(d)}, -{pos})) "
+                                     f"OVER ({in_block})")
+               for x, out, d in rest}
     df = df.withColumns(locals_)
     carries = {}
     for x, out, d in rest:
-        loc = F.col(f"_loc_{out}")
-        prev_end = F.last(F.when(j == size - 1, loc), ignorenulls=True).over(before)
-        carries[out] = loc + F.coalesce(F.pow(F.lit(d), j + 1) * prev_end, F.lit(0.0))
+        loc = f"_loc_{out}"
+        prev_end = f"last(CASE WHEN {pos} = {size - 1} THEN {loc} END, true) OVER ({before})"
+        carries[out] = F.expr(f"{loc} + coalesce(pow({_lit(d)}, {pos} + 1) * {prev_end}, 0D)")
     df = df.withColumns(carries)
     return df.drop(blk, pos, *locals_.keys())
 
 
+def _lit(x: float) -> str:
+    """A double literal in SQL text."""
+    return f"{float(x)!r}D"
+
+
 def adjusted_mean(total: Column, row: Column, d: float) -> Column:
     """Bias-adjusted mean from a decayed sum: ``S(n) / sum_{i=0..n} d^i``."""
     if d == 0.0:
@@ -91,6 +95,13 @@ def adjusted_mean(total: Column, row: Column, d: float) -> Column:
     return total * F.lit(1.0 - d) / (F.lit(1.0) - F.pow(F.lit(d), row + 1))
 
 
+def adjusted_mean_sql(total: str, row: str, d: float) -> str:
+    """SQL text of :func:`adjusted_mean`."""
+    if d == 0.0:
+        return total
+    return f"({total} * {_lit(1.0 - d)} / (1D - pow({_lit(d)}, {row} + 1)))"
+
+
 def ewm_mean(df: DataFrame, value: str, out: str, partition: Sequence[str], order: str,
              span: float | None = None, alpha: float | None = None,
              min_periods: int = 1) -> DataFrame:

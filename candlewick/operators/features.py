@@ -46,9 +46,8 @@ def align_indicators(ind: DataFrame, universes: DataFrame) -> DataFrame:
     tagged = (ind.select("symbol", "date", *cols)
               .join(legs, "symbol")
               .repartition("universe_id"))
-    picks = []
-    for p in (0, 1):
-        picks += [F.max(F.when(F.col("position") == p, F.col(c))).alias(f"a{p}_{c}") for c in cols]
+    picks = [F.expr(f"max(CASE WHEN position = {p} THEN {c} END) AS a{p}_{c}")
+             for p in (0, 1) for c in cols]
     wide = (tagged.groupBy("universe_id", "date")
             .agg(F.count(F.lit(1)).alias("_legs"), *picks)
             .where(F.col("_legs") == 2).drop("_legs"))
@@ -67,16 +66,17 @@ def add_cross_features(aligned: DataFrame) -> DataFrame:
     return aligned.withColumns({"corr": corr, "spread": F.col(x) - F.col(y)})
 
 
+def _finite_sql(col: str) -> str:
+    return f"({col} IS NOT NULL AND NOT isnan({col}) AND abs({col}) != double('inf'))"
+
+
 def finite(col: str) -> Column:
-    c = F.col(col)
-    return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
+    return F.expr(_finite_sql(col))
 
 
 def all_finite(cols=WIDE_FEATURES) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & finite(c)
-    return cond
+    """True when every column is non-null and finite (one SQL expression)."""
+    return F.expr(" AND ".join(_finite_sql(c) for c in cols))
 
 
 def raw_feature_rows(bars: DataFrame, universes: DataFrame) -> DataFrame:
@@ -96,27 +96,26 @@ def raw_feature_rows(bars: DataFrame, universes: DataFrame) -> DataFrame:
 
 def feature_name_array() -> Column:
     """The 22 feature names of a row, ``SYMBOL_indicator`` then corr, spread."""
-    names = ([F.concat(F.col("sym0"), F.lit(f"_{x}")) for x in INDICATORS]
-             + [F.concat(F.col("sym1"), F.lit(f"_{x}")) for x in INDICATORS]
-             + [F.lit(x) for x in CROSS_FEATURES])
-    return F.array(*names)
+    names = ([f"concat(sym0, '_{x}')" for x in INDICATORS]
+             + [f"concat(sym1, '_{x}')" for x in INDICATORS]
+             + [f"'{x}'" for x in CROSS_FEATURES])
+    return F.expr("array(" + ", ".join(names) + ")")
 
 
 def wide_stats(rows: DataFrame) -> DataFrame:
     """Per universe, mean and sample std of each of the 22 features (one row)."""
     aggs = []
     for c in WIDE_FEATURES:
-        aggs += [F.avg(c).alias(f"mean_{c}"), F.stddev_samp(c).alias(f"std_{c}")]
+        aggs += [F.expr(f"avg({c}) AS mean_{c}"), F.expr(f"stddev_samp({c}) AS std_{c}")]
     return rows.groupBy("universe_id", "sym0", "sym1").agg(*aggs)
 
 
 def feature_stats(rows: DataFrame) -> DataFrame:
     """Long statistics: ``universe_id, feature, position, mean, std``."""
     stats = wide_stats(rows)
-    entries = F.array(*[
-        F.struct(F.lit(i).alias("position"), F.col(f"mean_{c}").alias("mean"),
-                 F.col(f"std_{c}").alias("std"))
-        for i, c in enumerate(WIDE_FEATURES)])
+    entries = F.expr("array(" + ", ".join(
+        f"named_struct('position', {i}, 'mean', mean_{c}, 'std', std_{c})"
+        for i, c in enumerate(WIDE_FEATURES)) + ")")
     out = stats.select("universe_id", feature_name_array().alias("_names"),
                        F.inline(entries))
     return out.select("universe_id", F.element_at("_names", F.col("position") + 1).alias("feature"),
@@ -133,12 +132,10 @@ def zscore(rows: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     """
     stats = wide_stats(rows) if stats is None else stats
     joined = rows.join(stats.drop("sym0", "sym1"), "universe_id")
-    out = {}
-    for c in WIDE_FEATURES:
-        mean, std = F.col(f"mean_{c}"), F.col(f"std_{c}")
-        out[c] = F.when(std > 0, (F.col(c) - mean) / std).otherwise(F.col(c))
-    joined = joined.withColumns(out)
-    return joined.drop(*[f"mean_{c}" for c in WIDE_FEATURES], *[f"std_{c}" for c in WIDE_FEATURES])
+    keep = [c for c in rows.columns if c not in WIDE_FEATURES]
+    scaled = [F.expr(f"CASE WHEN std_{c} > 0 THEN ({c} - mean_{c}) / std_{c} ELSE {c} END AS {c}")
+              for c in WIDE_FEATURES]
+    return joined.select(*keep, *scaled).select(*rows.columns)
 
 
 def normalized_feature_rows(bars: DataFrame, universes: DataFrame) -> DataFrame:
@@ -148,8 +145,8 @@ def normalized_feature_rows(bars: DataFrame, universes: DataFrame) -> DataFrame:
 
 def to_long(rows: DataFrame) -> DataFrame:
     """Long form ``universe_id, date, position, feature, value``."""
-    entries = F.array(*[F.struct(F.lit(i).alias("position"), F.col(c).alias("value"))
-                        for i, c in enumerate(WIDE_FEATURES)])
+    entries = F.expr("array(" + ", ".join(
+        f"named_struct('position', {i}, 'value', {c})" for i, c in enumerate(WIDE_FEATURES)) + ")")
     out = rows.select("universe_id", "date", feature_name_array().alias("_names"), F.inline(entries))
     return out.select("universe_id", "date", "position",
                       F.element_at("_names", F.col("position") + 1).alias("feature"), "value")
@@ -169,4 +166,4 @@ def with_split(rows: DataFrame, ratio: float = TRAIN_RATIO) -> DataFrame:
 
 
 def feature_array(cols=WIDE_FEATURES) -> Column:
-    return F.array(*[F.col(c) for c in cols])
+    return F.expr("array(" + ", ".join(cols) + ")")

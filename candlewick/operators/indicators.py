@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.functions.ewm import adjusted_mean, decayed_sums, span_decay
+from candlewick.functions.ewm import adjusted_mean, adjusted_mean_sql, decayed_sums, span_decay
 from candlewick.schemas import BAR_VALUES, INDICATORS
 
 RSI_PERIOD = 14
@@ -135,41 +135,60 @@ def add_rsi(bars: DataFrame, key: str = "symbol") -> DataFrame:
 
 
 def indicator_columns(bars: DataFrame, key: str = "symbol") -> DataFrame:
-    """Bars with all ten indicators, undefined values left null."""
+    """Bars with all ten indicators, undefined values left null.
+
+    Expressions are written as SQL text so a plan of some forty window
+    expressions is built with a handful of calls into the JVM.
+    """
     d_rsi = 1.0 - 1.0 / RSI_PERIOD
     fast, slow, sig = span_decay(MACD_FAST), span_decay(MACD_SLOW), span_decay(MACD_SIGNAL)
-    df = with_row_numbers(bars, key)
-    w = _by(key)
-    df = df.withColumns({
-        "daily_return": daily_return_col(key),
-        "_chg": F.coalesce(F.col("close") - F.lag("close").over(w), F.lit(0.0)),
-        "ma5_ratio": ma_ratio_col(MA_SHORT, key),
-        "ma20_ratio": ma_ratio_col(MA_LONG, key),
-        "volume_change": volume_change_col(key),
-        "bb_position": bb_position_col(key),
-        "momentum": momentum_col(key),
-    })
-    df = df.withColumns({"_gain": F.greatest(F.col("_chg"), F.lit(0.0)),
-                         "_loss": F.greatest(-F.col("_chg"), F.lit(0.0)),
-                         "volatility": _full_std("daily_return", VOL_WINDOW, key)})
+    w = f"PARTITION BY {key} ORDER BY date"
+
+    def frame(n: int) -> str:
+        return f"({w} ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+
+    def full_mean(col: str, n: int) -> str:
+        return f"CASE WHEN count({col}) OVER {frame(n)} = {n} THEN avg({col}) OVER {frame(n)} END"
+
+    def full_std(col: str, n: int) -> str:
+        return f"CASE WHEN count({col}) OVER {frame(n)} = {n} THEN stddev_samp({col}) OVER {frame(n)} END"
+
+    prev_vol = f"lag(volume) OVER ({w})"
+    m, s = full_mean("close", BAND_WINDOW), full_std("close", BAND_WINDOW)
+    first = {
+        ROW: f"row_number() OVER ({w}) - 1",
+        "daily_return": f"try_divide(close, lag(close) OVER ({w})) - 1D",
+        "_chg": f"coalesce(close - lag(close) OVER ({w}), 0D)",
+        "ma5_ratio": f"try_divide({full_mean('close', MA_SHORT)}, close) - 1D",
+        "ma20_ratio": f"try_divide({full_mean('close', MA_LONG)}, close) - 1D",
+        "volume_change": (f"CASE WHEN {prev_vol} IS NULL THEN CAST(NULL AS DOUBLE) "
+                          f"WHEN {prev_vol} = 0 THEN CASE WHEN volume > 0 THEN double('inf') END "
+                          f"ELSE volume / {prev_vol} - 1D END"),
+        "bb_position": (f"CASE WHEN {s} > 0 THEN (close - ({m} - {BAND_WIDTH}D * {s})) / "
+                        f"(({m} + {BAND_WIDTH}D * {s}) - ({m} - {BAND_WIDTH}D * {s})) END"),
+        "momentum": f"try_divide(close, lag(close, {MOMENTUM_LAG}) OVER ({w})) - 1D",
+    }
+    df = bars.withColumns({k: F.expr(v) for k, v in first.items()})
+    df = df.withColumns({"_gain": F.expr("greatest(_chg, 0D)"), "_loss": F.expr("greatest(-_chg, 0D)"),
+                         "volatility": F.expr(full_std("daily_return", VOL_WINDOW))})
     df = decayed_sums(df, [("_gain", "_sg", d_rsi), ("_loss", "_sl", d_rsi),
                            ("close", "_s_fast", fast), ("close", "_s_slow", slow)], [key], ROW)
-    row = F.col(ROW)
-    total = F.col("_sg") + F.col("_sl")
-    line = adjusted_mean(F.col("_s_fast"), row, fast) - adjusted_mean(F.col("_s_slow"), row, slow)
+    line = (f"{adjusted_mean_sql('_s_fast', ROW, fast)} - {adjusted_mean_sql('_s_slow', ROW, slow)}")
     df = df.withColumns({
-        "rsi": F.when((row >= RSI_PERIOD - 1) & (total > 0), F.col("_sg") / total),
-        "_line": line,
+        "rsi": F.expr(f"CASE WHEN {ROW} >= {RSI_PERIOD - 1} AND _sg + _sl > 0 "
+                      f"THEN _sg / (_sg + _sl) END"),
+        "_line": F.expr(line),
     })
-    df = df.withColumn("macd", F.try_divide(F.col("_line"), F.col("close")))
     df = decayed_sums(df, [("_line", "_s_sig", sig)], [key], ROW)
-    df = df.withColumn("macd_signal",
-                       F.try_divide(adjusted_mean(F.col("_s_sig"), row, sig), F.col("close")))
+    df = df.withColumns({
+        "macd": F.expr("try_divide(_line, close)"),
+        "macd_signal": F.expr(f"try_divide({adjusted_mean_sql('_s_sig', ROW, sig)}, close)"),
+    })
     return df.select(key, "date", *BAR_VALUES, *INDICATORS)
 
 
 def undefined_count() -> Column:
-    return sum((F.col(c).isNull().cast("int") for c in INDICATORS), F.lit(0))
+    return F.expr(" + ".join(f"CAST({c} IS NULL AS INT)" for c in INDICATORS))
 
 
 def indicators(bars: DataFrame, key: str = "symbol") -> DataFrame:

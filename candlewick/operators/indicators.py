@@ -147,11 +147,14 @@ def indicator_columns(bars: DataFrame, key: str = "symbol") -> DataFrame:
     def frame(n: int) -> str:
         return f"({w} ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
 
+    # Clean bars hold no nulls, so a frame of n closes is full from row n-1:
+    # the row index guards it without a separate count window.  Daily
+    # returns can be null mid-series (after a zero close) and keep a count.
     def full_mean(col: str, n: int) -> str:
-        return f"CASE WHEN count({col}) OVER {frame(n)} = {n} THEN avg({col}) OVER {frame(n)} END"
+        return f"CASE WHEN {ROW} >= {n - 1} THEN avg({col}) OVER {frame(n)} END"
 
     def full_std(col: str, n: int) -> str:
-        return f"CASE WHEN count({col}) OVER {frame(n)} = {n} THEN stddev_samp({col}) OVER {frame(n)} END"
+        return f"CASE WHEN {ROW} >= {n - 1} THEN stddev_samp({col}) OVER {frame(n)} END"
 
     prev_vol = f"lag(volume) OVER ({w})"
     m, s = full_mean("close", BAND_WINDOW), full_std("close", BAND_WINDOW)
@@ -168,9 +171,12 @@ def indicator_columns(bars: DataFrame, key: str = "symbol") -> DataFrame:
                         f"(({m} + {BAND_WIDTH}D * {s}) - ({m} - {BAND_WIDTH}D * {s})) END"),
         "momentum": f"try_divide(close, lag(close, {MOMENTUM_LAG}) OVER ({w})) - 1D",
     }
-    df = bars.withColumns({k: F.expr(v) for k, v in first.items()})
+    df = bars.withColumn(ROW, F.expr(first.pop(ROW)))
+    df = df.withColumns({k: F.expr(v) for k, v in first.items()})
     df = df.withColumns({"_gain": F.expr("greatest(_chg, 0D)"), "_loss": F.expr("greatest(-_chg, 0D)"),
-                         "volatility": F.expr(full_std("daily_return", VOL_WINDOW))})
+                         "volatility": F.expr(
+                             f"CASE WHEN count(daily_return) OVER {frame(VOL_WINDOW)} = {VOL_WINDOW} "
+                             f"THEN stddev_samp(daily_return) OVER {frame(VOL_WINDOW)} END")})
     df = decayed_sums(df, [("_gain", "_sg", d_rsi), ("_loss", "_sl", d_rsi),
                            ("close", "_s_fast", fast), ("close", "_s_slow", slow)], [key], ROW)
     line = (f"{adjusted_mean_sql('_s_fast', ROW, fast)} - {adjusted_mean_sql('_s_slow', ROW, slow)}")

@@ -34,6 +34,10 @@ def build_session(master: str | None = None, app: str = "candlewick",
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               # Window stages are CPU-bound: keep small shuffles spread over
+               # the cores instead of coalescing them into one or two tasks.
+               .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
+               .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16m")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -74,17 +78,18 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
-def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+def materialize(df, name: str = "stage"):
+    """Write ``df`` as a Parquet table in the shared folder and read it back.
 
     Used at stage boundaries (feature rows, ledgers) that later steps read
-    more than once: the stage runs once, later plans start from its files,
-    and a lost executor recomputes only from the checkpoint.  The output
-    partitioning of the stage is kept, so a following window or aggregate on
-    the same key adds no shuffle.
+    more than once: the stage runs once, later plans start from its files
+    (columnar, so they read only the columns they use), and a lost executor
+    recomputes only from those files.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 _SHIPPED_CONF = "spark.candlewick.shipped"

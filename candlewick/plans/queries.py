@@ -21,6 +21,7 @@ from candlewick.operators import ingest as ig
 from candlewick.operators import quality as qx
 from candlewick.operators import rewards as rw
 from candlewick.operators import scoring as sc
+from candlewick.plans import jobs
 from candlewick.schemas import BAR_VALUES, EXCHANGE_PAGES, PRICE_BARS, WIDE_FEATURES
 from candlewick.session import materialize, new_work_dir
 from candlewick.sources import bars as bx
@@ -172,7 +173,7 @@ def drop_warmup_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def align_assets(spark: SparkSession, root: str) -> DataFrame:
     aligned = fx.align_indicators(ix.indicators(bars(spark, root)), universes(spark, root))
-    return aligned.select("universe_id", "date", "row_index")
+    return aligned.select("universe_id", "date", F.col("row_index").cast("bigint").alias("row_index"))
 
 
 def _cross(spark, root):
@@ -201,7 +202,9 @@ def zscore_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return fx.to_long(fx.zscore(raw_rows(spark, root)))
+    """Whole feature job: writes the long feature table and statistics, returns the table."""
+    paths = jobs.feature_job(spark, root, new_work_dir(spark, "feature-job"))
+    return spark.read.parquet(paths["features"])
 
 
 def widen_features(spark: SparkSession, root: str) -> DataFrame:
@@ -223,10 +226,10 @@ def attach_prices(spark: SparkSession, root: str) -> DataFrame:
 
 
 def training_dataset(spark: SparkSession, root: str) -> DataFrame:
-    rows = split_rows(spark, root)
-    return rows.select("universe_id", "date", F.col("fidx").cast("bigint").alias("row_index"), "split",
-                       fx.feature_array().alias("features"),
-                       F.array("a0_close", "a1_close").alias("closes"))
+    """Whole dataset job: writes one table with a split column and returns it."""
+    paths = jobs.dataset_job(spark, root, new_work_dir(spark, "dataset-job"))
+    return spark.read.parquet(paths["dataset"]).select(
+        "universe_id", "date", "row_index", "split", "features", "closes")
 
 
 def market_series(spark: SparkSession, root: str) -> DataFrame:
@@ -256,7 +259,18 @@ def forward_returns(spark: SparkSession, root: str) -> DataFrame:
 
 
 def strategy_ledger(spark: SparkSession, root: str) -> DataFrame:
-    return ledger_rows(spark, root).select(*px.LEDGER_COLUMNS)
+    """Writes the ledger table of every strategy and returns it."""
+    paths = jobs.ledger_job(spark, root, new_work_dir(spark, "ledger-job"))
+    return spark.read.parquet(paths["ledger"]).select(*px.LEDGER_COLUMNS)
+
+
+def weight_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per strategy decision date, the weights held in each leg (the allocation history)."""
+    rows = ledger_rows(spark, root)
+    legs = F.array(F.struct(F.col("sym0").alias("symbol"), F.col("w0").alias("weight")),
+                   F.struct(F.col("sym1").alias("symbol"), F.col("w1").alias("weight")),
+                   F.struct(F.lit("CASH").alias("symbol"), F.col("wc").alias("weight")))
+    return rows.select("strategy_id", "universe_id", "date", F.inline(legs))
 
 
 def turnover(spark: SparkSession, root: str) -> DataFrame:
@@ -345,12 +359,8 @@ def evaluate_strategies(spark: SparkSession, root: str) -> DataFrame:
     onwards, all of which carry a benchmark value, so the common timeline is
     the whole equity curve.
     """
-    led = ledger_rows(spark, root)
-    steps = led.groupBy("strategy_id", "universe_id").agg(F.count(F.lit(1)).alias("n_steps"))
-    eq = px.equity_curve(led)
-    paired = mx.paired_metrics(px.with_benchmark(eq, bench_rows(spark, root)))
-    out = steps.join(paired, "strategy_id")
-    return out.select("strategy_id", "universe_id", "n_steps", "cumulative_return", "sharpe_ratio",
+    paths = jobs.backtest_job(spark, root, new_work_dir(spark, "backtest-job"))
+    return spark.read.parquet(paths["metrics"]).select("strategy_id", "universe_id", "n_steps", "cumulative_return", "sharpe_ratio",
                       "max_drawdown", "bench_cumulative_return", "bench_sharpe_ratio",
                       "bench_max_drawdown")
 
@@ -423,7 +433,9 @@ def recommendation_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recommend_weights(spark: SparkSession, root: str) -> DataFrame:
-    return recommendation_rows(spark, root).select(
+    """Whole serving job: writes the recommendations table and returns it."""
+    paths = jobs.recommend_job(spark, root, new_work_dir(spark, "recommend-job"))
+    return spark.read.parquet(paths["recommendations"]).select(
         "account_id", "date", "symbol", "weight", "weight_change")
 
 
@@ -491,9 +503,9 @@ def upbit_pages_to_bars(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Fetched pages that yield no candle, with the reason."""
-    status = pg.page_status(exchange_pages(spark, root))
-    return status.where(F.col("reason").isNotNull()).select(
+    """Fetched pages that yield no candle, with the reason (written apart from usable pages)."""
+    paths = jobs.page_quarantine_job(spark, root, new_work_dir(spark, "page-quarantine"))
+    return spark.read.parquet(paths["quarantine"]).select(
         "page_id", "exchange", "pair", "status", "reason")
 
 
@@ -588,7 +600,7 @@ def sort_bars(spark: SparkSession, root: str) -> DataFrame:
     from pyspark.sql import Window
     w = Window.partitionBy("symbol").orderBy("date")
     return sk.read_bar_store(spark, store).select(
-        "symbol", "date", F.row_number().over(w).alias("row_number"), *BAR_VALUES)
+        "symbol", "date", F.row_number().over(w).cast("bigint").alias("row_number"), *BAR_VALUES)
 
 
 def ensure_bars_table(spark: SparkSession, root: str) -> DataFrame:
@@ -614,7 +626,9 @@ def bar_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_weights(spark: SparkSession, root: str) -> DataFrame:
-    return qx.validate_weights(target_weights(spark, root), _legs(spark, root))
+    """Checks of every published strategy day; invalid days are also written to a quarantine."""
+    paths = jobs.weight_validation_job(spark, root, new_work_dir(spark, "weight-checks"))
+    return spark.read.parquet(paths["checks"])
 
 
 def universe_coverage(spark: SparkSession, root: str) -> DataFrame:

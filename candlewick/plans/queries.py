@@ -612,10 +612,8 @@ def ensure_bars_table(spark: SparkSession, root: str) -> DataFrame:
 def scan_bars_csv(spark: SparkSession, root: str) -> DataFrame:
     """Round trip through per-symbol CSV files: write one file per symbol, read them back."""
     folder = new_work_dir(spark, "bar-csv")
-    clean = bars(spark, root)
-    written = sk.write_bars_csv(clean, folder).collect()
-    symbols = sorted(r["symbol"] for r in written)
-    return bx.scan_bars_csv(spark, folder, symbols)
+    sk.write_bars_csv(bars(spark, root), folder)
+    return bx.scan_bars_csv(spark, folder)
 
 
 # ---------------------------------------------------------------- quality

@@ -87,14 +87,18 @@ def universe_symbols(universes: DataFrame) -> DataFrame:
     return universes.select("symbol").distinct()
 
 
-def scan_bars_csv(spark: SparkSession, folder: str, symbols: Sequence[str],
+def scan_bars_csv(spark: SparkSession, folder: str, symbols: Sequence[str] | None = None,
                   start_date: DateLike = None, end_date: DateLike = None) -> DataFrame:
     """Read ``<folder>/<SYMBOL>.csv`` files with a fixed schema.
 
-    The symbol comes from each file's name.  A listed symbol without a file
-    fails the read.
+    The symbol comes from each file's name.  ``symbols`` lists the files to
+    read (a listed symbol without a file fails the read); by default every
+    ``*.csv`` file of the folder is read.
     """
-    paths = [f"{folder.rstrip('/')}/{s}.csv" for s in symbols]
+    if symbols is None:
+        paths = [f"{folder.rstrip('/')}/*.csv"]
+    else:
+        paths = [f"{folder.rstrip('/')}/{s}.csv" for s in symbols]
     if not paths:
         return spark.createDataFrame([], "symbol string, date date, open double, high double, "
                                          "low double, close double, volume double")
@@ -159,8 +163,8 @@ def load_bars(spark: SparkSession, source: str, fmt: str = "parquet",
                   else read_table(spark, source, "price_bars"))
         bars = clean_bars(landed)
     elif fmt == "csv":
-        if symbols is None or isinstance(symbols, DataFrame):
-            raise ValueError("csv bars need an explicit symbol list")
+        if isinstance(symbols, DataFrame):
+            raise ValueError("csv bars take a symbol list")
         return scan_bars_csv(spark, source, symbols, start_date, end_date)
     elif fmt == "jdbc":
         if isinstance(symbols, DataFrame):

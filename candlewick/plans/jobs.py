@@ -38,27 +38,32 @@ def _weights(spark: SparkSession, root: str) -> DataFrame:
         "strategy_id", "universe_id", "date", "symbol", "weight")
 
 
-def feature_job(spark: SparkSession, root: str, out: str, **bar_options) -> dict[str, str]:
-    """Normalised long feature table and per-universe statistics.
-
-    Bars come through :func:`load_bars`; any date bounds in ``bar_options``
-    apply to the bars only, so every window sees the full loaded history
-    (date filters on features go after all windows, on the written table).
+def feature_job(spark: SparkSession, root: str, out: str, publish: bool = True,
+                **bar_options) -> dict[str, str]:
+    """Normalised feature rows; with ``publish``, also the long table and statistics.
+
+    ``rows`` is the wide working table (raw closes, 22 normalised values,
+    split labels) that the dataset, ledger and serving jobs read.  Bars come
+    through :func:`load_bars`; any date bounds in ``bar_options`` apply to
+    the bars only, so every window sees the full loaded history (date
+    filters on features go after all windows, on the written table).
     """
     bars = bx.load_bars(spark, root, **bar_options)
     raw = fx.raw_feature_rows(bars, _universes(spark, root))
     raw_path = _write(raw, f"{out}/feature_rows_raw")
     raw = spark.read.parquet(raw_path)
-    stats = _write(fx.feature_stats(raw), f"{out}/feature_stats")
-    rows = fx.with_split(fx.zscore(raw))
-    rows_path = _write(rows, f"{out}/feature_rows")
-    long_path = _write(fx.to_long(spark.read.parquet(rows_path)), f"{out}/features")
-    return {"raw": raw_path, "stats": stats, "rows": rows_path, "features": long_path}
+    paths = {"raw": raw_path}
+    if publish:
+        paths["stats"] = _write(fx.feature_stats(raw), f"{out}/feature_stats")
+    paths["rows"] = _write(fx.with_split(fx.zscore(raw)), f"{out}/feature_rows")
+    if publish:
+        paths["features"] = _write(fx.to_long(spark.read.parquet(paths["rows"])), f"{out}/features")
+    return paths
 
 
 def dataset_job(spark: SparkSession, root: str, out: str) -> dict[str, str]:
     """One training table with a ``split`` column, partitioned by split."""
-    paths = feature_job(spark, root, f"{out}/features")
+    paths = feature_job(spark, root, f"{out}/features", publish=False)
     rows = spark.read.parquet(paths["rows"])
     table = rows.select("universe_id", "date", F.col("fidx").cast("bigint").alias("row_index"),
                         "split", fx.feature_array().alias("features"),
@@ -70,7 +75,7 @@ def dataset_job(spark: SparkSession, root: str, out: str) -> dict[str, str]:
 def ledger_job(spark: SparkSession, root: str, out: str,
                features: dict[str, str] | None = None) -> dict[str, str]:
     """The strategy ledger of every published strategy on its test split."""
-    paths = dict(features or feature_job(spark, root, f"{out}/features"))
+    paths = dict(features or feature_job(spark, root, f"{out}/features", publish=False))
     rows = spark.read.parquet(paths["rows"])
     grid = px.decision_grid(_weights(spark, root), _universes(spark, root), px.evaluation_rows(rows))
     paths["ledger"] = _write(px.ledger(grid), f"{out}/ledger")
@@ -97,7 +102,7 @@ def backtest_job(spark: SparkSession, root: str, out: str) -> dict[str, str]:
 
 def recommend_job(spark: SparkSession, root: str, out: str) -> dict[str, str]:
     """Recommendations per account and leg from the newest features."""
-    paths = feature_job(spark, root, f"{out}/features")
+    paths = feature_job(spark, root, f"{out}/features", publish=False)
     rows = spark.read.parquet(paths["rows"])
     unis = _universes(spark, root)
     legs = fx.universe_legs(unis)

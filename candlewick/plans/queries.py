@@ -47,20 +47,23 @@ def target_weights(spark: SparkSession, root: str) -> DataFrame:
 
 def raw_rows(spark: SparkSession, root: str) -> DataFrame:
     """Raw feature rows, materialised: every later stage reads them."""
-    return materialize(fx.raw_feature_rows(bars(spark, root), universes(spark, root)))
+    return materialize(fx.raw_feature_rows(bars(spark, root), universes(spark, root)), "feature-rows")
 
 
 def split_rows(spark: SparkSession, root: str) -> DataFrame:
-    return fx.with_split(fx.zscore(raw_rows(spark, root)))
+    """Normalised feature rows with split labels, materialised once."""
+    return materialize(fx.with_split(fx.zscore(raw_rows(spark, root))), "split-rows")
 
 
-def decisions(spark: SparkSession, root: str) -> DataFrame:
-    return px.evaluation_rows(split_rows(spark, root))
+def decisions(spark: SparkSession, root: str, split: DataFrame | None = None) -> DataFrame:
+    return px.evaluation_rows(split if split is not None else split_rows(spark, root))
 
 
-def ledger_rows(spark: SparkSession, root: str) -> DataFrame:
-    grid = px.decision_grid(target_weights(spark, root), universes(spark, root), decisions(spark, root))
-    return materialize(px.ledger(grid))
+def ledger_rows(spark: SparkSession, root: str, split: DataFrame | None = None) -> DataFrame:
+    """The ledger with its working columns; pass ``split`` to reuse feature rows."""
+    grid = px.decision_grid(target_weights(spark, root), universes(spark, root),
+                            decisions(spark, root, split))
+    return materialize(px.ledger(grid), "ledger")
 
 
 def equity_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -72,7 +75,10 @@ def bench_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def aligned_rows(spark: SparkSession, root: str) -> DataFrame:
-    return px.with_benchmark(equity_rows(spark, root), bench_rows(spark, root))
+    """Equity and benchmark values on common dates, from one feature stage."""
+    split = split_rows(spark, root)
+    equity = px.equity_curve(ledger_rows(spark, root, split))
+    return px.with_benchmark(equity, px.buy_and_hold(split))
 
 
 # ---------------------------------------------------------------- bar store
@@ -404,7 +410,8 @@ def _legs(spark, root):
 
 def lookback_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Per strategy decision, the 443-value observation (float32)."""
-    return sc.lookback_vectors(split_rows(spark, root), ledger_rows(spark, root))
+    split = split_rows(spark, root)
+    return sc.lookback_vectors(split, ledger_rows(spark, root, split))
 
 
 def score_observations(spark: SparkSession, root: str) -> DataFrame:

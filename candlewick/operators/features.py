@@ -94,12 +94,11 @@ def raw_feature_rows(bars: DataFrame, universes: DataFrame) -> DataFrame:
                        "a0_close", "a1_close", *WIDE_FEATURES)
 
 
-def feature_name_array() -> Column:
-    """The 22 feature names of a row, ``SYMBOL_indicator`` then corr, spread."""
-    names = ([f"concat(sym0, '_{x}')" for x in INDICATORS]
-             + [f"concat(sym1, '_{x}')" for x in INDICATORS]
-             + [f"'{x}'" for x in CROSS_FEATURES])
-    return F.expr("array(" + ", ".join(names) + ")")
+def feature_names_sql() -> list[str]:
+    """SQL for the 22 feature names of a row: ``SYMBOL_indicator``, then corr, spread."""
+    return ([f"concat(sym0, '_{x}')" for x in INDICATORS]
+            + [f"concat(sym1, '_{x}')" for x in INDICATORS]
+            + [f"'{x}'" for x in CROSS_FEATURES])
 
 
 def wide_stats(rows: DataFrame) -> DataFrame:
@@ -114,12 +113,9 @@ def feature_stats(rows: DataFrame) -> DataFrame:
     """Long statistics: ``universe_id, feature, position, mean, std``."""
     stats = wide_stats(rows)
     entries = F.expr("array(" + ", ".join(
-        f"named_struct('position', {i}, 'mean', mean_{c}, 'std', std_{c})"
-        for i, c in enumerate(WIDE_FEATURES)) + ")")
-    out = stats.select("universe_id", feature_name_array().alias("_names"),
-                       F.inline(entries))
-    return out.select("universe_id", F.element_at("_names", F.col("position") + 1).alias("feature"),
-                      "position", "mean", "std")
+        f"named_struct('feature', {name}, 'position', {i}, 'mean', mean_{c}, 'std', std_{c})"
+        for i, (c, name) in enumerate(zip(WIDE_FEATURES, feature_names_sql()))) + ")")
+    return stats.select("universe_id", F.inline(entries))
 
 
 def zscore(rows: DataFrame, stats: DataFrame | None = None) -> DataFrame:
@@ -145,11 +141,11 @@ def normalized_feature_rows(bars: DataFrame, universes: DataFrame) -> DataFrame:
 
 def to_long(rows: DataFrame) -> DataFrame:
     """Long form ``universe_id, date, position, feature, value``."""
+    # Each generated row carries only its own name, not the row's 22 names.
     entries = F.expr("array(" + ", ".join(
-        f"named_struct('position', {i}, 'value', {c})" for i, c in enumerate(WIDE_FEATURES)) + ")")
-    out = rows.select("universe_id", "date", feature_name_array().alias("_names"), F.inline(entries))
-    return out.select("universe_id", "date", "position",
-                      F.element_at("_names", F.col("position") + 1).alias("feature"), "value")
+        f"named_struct('position', {i}, 'feature', {name}, 'value', {c})"
+        for i, (c, name) in enumerate(zip(WIDE_FEATURES, feature_names_sql()))) + ")")
+    return rows.select("universe_id", "date", F.inline(entries))
 
 
 def with_split(rows: DataFrame, ratio: float = TRAIN_RATIO) -> DataFrame:

@@ -100,3 +100,17 @@ def test_new_bars_are_the_incoming_keys_not_stored(spark, sf001):
     assert new.join(landed, ["symbol", "date"]).count() == 0
     incoming = ig.incoming_bars(q.exchange_pages(spark, sf001), q.symbol_map(spark, sf001), "binance")
     assert new.count() == incoming.join(landed.distinct(), ["symbol", "date"], "left_anti").count()
+
+
+def test_load_bars_dispatches_to_csv_files(spark, sf001):
+    from candlewick.plans import queries as q
+    from candlewick.sources import bars as bx
+    folder = tempfile.mkdtemp(prefix="csv-", dir=spark.conf.get("spark.checkpoint.dir"))
+    clean = q.bars(spark, sf001)
+    sk.write_bars_csv(clean, folder)
+    got = bx.load_bars(spark, folder, fmt="csv", symbols=["AUR", "BRX"],
+                       start_date="2025-03-01", end_date="2025-06-30")
+    want = bx.load_bars(spark, sf001, symbols=["AUR", "BRX"],
+                        start_date="2025-03-01", end_date="2025-06-30")
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).count() == 0

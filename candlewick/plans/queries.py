@@ -21,6 +21,7 @@ from candlewick.operators import ingest as ig
 from candlewick.operators import quality as qx
 from candlewick.operators import rewards as rw
 from candlewick.operators import scoring as sc
+from candlewick.operators import training as tr
 from candlewick.plans import jobs
 from candlewick.schemas import BAR_VALUES, EXCHANGE_PAGES, PRICE_BARS, WIDE_FEATURES
 from candlewick.session import materialize, new_work_dir
@@ -464,6 +465,23 @@ def softmax_weights(spark: SparkSession, root: str) -> DataFrame:
     return sc.momentum_softmax(raw_rows(spark, root))
 
 
+def train_allocation_policy(spark: SparkSession, root: str, iterations: int = 2,
+                            population: int = 8, seed: int = 7) -> DataFrame:
+    """Fit an allocation network on every universe's train split (evolution strategies).
+
+    Starts from a seeded random network of the scoring architecture and
+    returns the fitted parameters in the parameter-table layout, written to
+    the shared folder.
+    """
+    split = split_rows(spark, root)
+    net, _ = tr.train(spark, split, tr.random_network(seed=seed), iterations=iterations,
+                      population=population, seed=seed)
+    path = new_work_dir(spark, "trained-policy")
+    tr.to_param_table(spark, net, f"es-{seed}-{iterations}x{population}").write.mode(
+        "overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def policy_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Closed-loop run of the allocation network on every universe's test split."""
     return sc.policy_backtest(spark, split_rows(spark, root), network(spark, root))

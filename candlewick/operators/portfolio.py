@@ -79,14 +79,16 @@ def strategy_spans(weights: DataFrame) -> DataFrame:
 
 
 def wide_weights(weights: DataFrame, universes: DataFrame) -> DataFrame:
-    """Published leg weights per ``(strategy_id, date)``: ``w0, w1, wc``.
+    """Published leg weights per ``(strategy_id, universe_id, date)``: ``w0, w1, wc``.
 
+    Every published date keeps a row, even one with only foreign symbols.
     Copies count once; symbols outside the legs are ignored; a missing or
-    null weight is left null here.
+    null weight is left null here.  Combined map-side, so a strategy's
+    repeated rows never travel.
     """
-    tagged = weights.join(universe_legs(universes), "universe_id")
+    tagged = weights.join(universe_legs(universes), "universe_id", "left")
     s = F.col("symbol")
-    return (tagged.groupBy("strategy_id", "date")
+    return (tagged.groupBy("strategy_id", "universe_id", "date")
             .agg(F.max(F.when(s == F.col("sym0"), F.col("weight"))).alias("w0"),
                  F.max(F.when(s == F.col("sym1"), F.col("weight"))).alias("w1"),
                  F.max(F.when(s == F.lit(CASH), F.col("weight"))).alias("wc")))
@@ -101,14 +103,16 @@ def decision_grid(weights: DataFrame, universes: DataFrame, decisions: DataFrame
     many strategies across tasks instead of pairing them on the universe key
     alone.
     """
-    spans = strategy_spans(weights)
+    held = wide_weights(weights, universes)
+    # Spans come from the aggregated weights, so the weight table is
+    # scanned and shuffled once for both uses.
+    spans = strategy_spans(held)
     days = spans.select("strategy_id", "universe_id",
                         F.explode(F.sequence("first_date", "last_date")).alias("date"))
     test = decisions.where(F.col("split") == "test").select(
         "universe_id", "date", "next_date", "k", "step", "sym0", "sym1", "r0", "r1")
     grid = days.join(test, ["universe_id", "date"])
-    held = wide_weights(weights, universes)
-    grid = grid.join(held, ["strategy_id", "date"], "left")
+    grid = grid.join(held, ["strategy_id", "universe_id", "date"], "left")
     return grid.withColumns({c: F.coalesce(F.col(c), F.lit(0.0)) for c in LEG_WEIGHTS})
 
 

@@ -16,9 +16,12 @@ from candlewick.operators import metrics as mx
 from candlewick.operators import portfolio as px
 from candlewick.operators import quality as qx
 from candlewick.operators import scoring as sc
+from candlewick.operators import ingest as ig
+from candlewick.schemas import BAR_VALUES, EXCHANGE_PAGES
 from candlewick.sources import bars as bx
 from candlewick.sources import pages as pg
-from candlewick.sources.tables import read_table
+from candlewick.sources import sinks as sk
+from candlewick.sources.tables import read_table, table_path
 
 
 def _write(df: DataFrame, path: str, *partition: str) -> str:
@@ -136,3 +139,51 @@ def weight_validation_job(spark: SparkSession, root: str, out: str) -> dict[str,
         "valid": _write(checks.where(F.col("valid")), f"{out}/weight_days_valid"),
     }
 
+
+
+def read_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Fetched pages read with the fixed page schema."""
+    return spark.read.schema(EXCHANGE_PAGES).parquet(table_path(root, "exchange_pages"))
+
+
+def ingest_job(spark: SparkSession, root: str, out: str) -> dict[str, str]:
+    """Decode every exchange's pages and merge them into one bar store per exchange.
+
+    The binance store starts from the clean stored bars, the upbit store
+    empty; each exchange's candles are upserted (incoming wins) into its
+    store, partitioned by symbol and in date order.  Also written: ingest
+    counts per exchange and symbol, taken before the merge, and the skipped
+    pages counted per exchange and reason.  Re-running with the same pages
+    leaves the stores unchanged.
+    """
+    pages = read_pages(spark, root)
+    smap = read_table(spark, root, "symbol_map").select("exchange", "symbol", "pair")
+    landed = read_table(spark, root, "price_bars").select("symbol", "date")
+    paths = {}
+    status = pg.page_status(pages).drop("body")
+    paths["skipped_pages"] = _write(
+        status.where(F.col("reason").isNotNull())
+        .groupBy("exchange", "reason").agg(F.count(F.lit(1)).alias("pages")), f"{out}/skipped_pages")
+    incoming = {e: ig.incoming_bars(pages, smap, e) for e in ("binance", "upbit")}
+    tagged = incoming["binance"].withColumn("exchange", F.lit("binance")).unionByName(
+        incoming["upbit"].withColumn("exchange", F.lit("upbit")))
+    paths["counts"] = _write(ig.ingest_counts(tagged, landed), f"{out}/ingest_counts")
+    store = f"{out}/stores"
+    binance = f"{store}/exchange=binance"
+    if not _exists(binance):
+        sk.write_bar_store(bx.load_bars(spark, root), binance)
+    for exchange in ("binance", "upbit"):
+        sk.upsert_bars(spark, f"{store}/exchange={exchange}", incoming[exchange],
+                       staging=f"{out}/staging/{exchange}")
+    paths["stores"] = store
+    return paths
+
+
+def _exists(path: str) -> bool:
+    import os
+    return "://" not in path and os.path.exists(path)
+
+
+def read_stores(spark: SparkSession, store: str) -> DataFrame:
+    """Both exchanges' stores as one table with an ``exchange`` column."""
+    return spark.read.parquet(store).select("exchange", "symbol", "date", *BAR_VALUES)

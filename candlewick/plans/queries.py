@@ -23,7 +23,7 @@ from candlewick.operators import rewards as rw
 from candlewick.operators import scoring as sc
 from candlewick.operators import training as tr
 from candlewick.plans import jobs
-from candlewick.schemas import BAR_VALUES, EXCHANGE_PAGES, PRICE_BARS, WIDE_FEATURES
+from candlewick.schemas import BAR_VALUES, PRICE_BARS, WIDE_FEATURES
 from candlewick.session import materialize, new_work_dir
 from candlewick.sources import bars as bx
 from candlewick.sources import pages as pg
@@ -505,7 +505,8 @@ def reward_block_means(spark: SparkSession, root: str, k: int = rw.BLOCK_EPISODE
 
 
 def exchange_pages(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "exchange_pages").select(*EXCHANGE_PAGES.fieldNames())
+    """Fetched pages, read with the fixed page schema."""
+    return jobs.read_pages(spark, root)
 
 
 def symbol_map(spark: SparkSession, root: str) -> DataFrame:
@@ -591,19 +592,11 @@ def ingest_bars(spark: SparkSession, root: str) -> DataFrame:
     """Decode both exchanges' pages and merge them into one store per exchange.
 
     The binance store starts as the clean stored bars; the upbit store
-    starts empty.  Stores are written under the shared folder and returned
-    with an ``exchange`` column.
+    starts empty.  Runs the ingest job (stores, ingest counts, skipped-page
+    report) under the shared folder and returns both stores.
     """
-    base = new_work_dir(spark, "bar-stores")
-    pages = exchange_pages(spark, root)
-    smap = symbol_map(spark, root)
-    sk.write_bar_store(bars(spark, root), f"{base}/binance")
-    out = []
-    for exchange in ("binance", "upbit"):
-        sk.upsert_bars(spark, f"{base}/{exchange}", ig.incoming_bars(pages, smap, exchange))
-        out.append(sk.read_bar_store(spark, f"{base}/{exchange}")
-                   .withColumn("exchange", F.lit(exchange)))
-    return out[0].unionByName(out[1]).select("exchange", "symbol", "date", *BAR_VALUES)
+    paths = jobs.ingest_job(spark, root, new_work_dir(spark, "ingest-job"))
+    return jobs.read_stores(spark, paths["stores"])
 
 
 def ingest_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -627,7 +620,9 @@ def sort_bars(spark: SparkSession, root: str) -> DataFrame:
 def ensure_bars_table(spark: SparkSession, root: str) -> DataFrame:
     """Store clean landed rows in a bar table and quarantine rows breaking its rules."""
     base = new_work_dir(spark, "bar-table")
-    return sk.ensure_bars_table(spark, f"{base}/bars", landed_bars(spark, root), f"{base}/quarantine")
+    table = "bars_" + base.rsplit("-", 1)[-1]
+    return sk.ensure_bars_table(spark, f"{base}/bars", landed_bars(spark, root), f"{base}/quarantine",
+                                table=table)
 
 
 def scan_bars_csv(spark: SparkSession, root: str) -> DataFrame:

@@ -114,3 +114,17 @@ def test_load_bars_dispatches_to_csv_files(spark, sf001):
                         start_date="2025-03-01", end_date="2025-06-30")
     assert got.count() == want.count() > 0
     assert got.exceptAll(want).count() == 0
+
+
+def test_constrained_table_keeps_only_clean_rows(spark, odd):
+    from candlewick.plans import queries as q
+    landed = q.landed_bars(spark, odd)
+    base = tempfile.mkdtemp(prefix="bar-table-", dir=spark.conf.get("spark.checkpoint.dir"))
+    name = "bars_" + os.path.basename(base).replace("-", "_")
+    violations = sk.ensure_bars_table(spark, f"{base}/bars", landed, f"{base}/quarantine", table=name)
+    bad = {r["seq"] for r in violations.select("seq").distinct().collect()}
+    clean = sk.read_bar_store(spark, f"{base}/bars")
+    assert clean.count() == landed.where(~F.col("seq").isin(list(bad))).count() > 0
+    assert clean.groupBy("symbol", "date").count().where(F.col("count") > 1).count() == 0
+    assert clean.where(F.length("symbol") > 10).count() == 0
+    assert spark.catalog.tableExists(name)

@@ -128,3 +128,18 @@ def test_constrained_table_keeps_only_clean_rows(spark, odd):
     assert clean.groupBy("symbol", "date").count().where(F.col("count") > 1).count() == 0
     assert clean.where(F.length("symbol") > 10).count() == 0
     assert spark.catalog.tableExists(name)
+
+
+def test_store_layout_one_folder_per_symbol_dates_ascending(spark, sf001):
+    import glob
+
+    import pyarrow.parquet as pq
+    from candlewick.plans import queries as q
+    base = tempfile.mkdtemp(prefix="sorted-", dir=spark.conf.get("spark.checkpoint.dir"))
+    bars = q.bars(spark, sf001)
+    sk.write_bar_store(bars, base)
+    folders = {os.path.basename(p)[len("symbol="):] for p in glob.glob(f"{base}/symbol=*")}
+    assert folders == {r["symbol"] for r in bars.select("symbol").distinct().collect()}
+    for f in glob.glob(f"{base}/symbol=*/*.parquet"):
+        dates = pq.read_table(f, columns=["date"]).column("date").to_pylist()
+        assert dates == sorted(dates)

@@ -8,9 +8,11 @@ a fresh folder of its own.
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -54,27 +56,36 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job tables.
 
     Uses ``spark.checkpoint.dir`` when the session names one.  A local-mode
-    session without it gets a new folder, which is then recorded in the
-    session.  A cluster session without it is an error: a machine-local
-    folder would not survive the loss of that machine.
+    session without it gets a new folder, remembered as the context's
+    checkpoint folder.  A cluster session without it is an error: a
+    machine-local folder would not survive the loss of that machine.
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
-    if not path:
-        if not _is_local(spark):
-            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
-        path = tempfile.mkdtemp(prefix="candlewick-")
-        spark.conf.set(CHECKPOINT_CONF, path)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
-    return path
+    sc = spark.sparkContext
+    path = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
+    if not path and sc.getCheckpointDir() is None and not _is_local(spark):
+        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(path or tempfile.mkdtemp(prefix="candlewick-"))
+    return path or sc.getCheckpointDir()
+
+
+def _hadoop(spark: SparkSession, path: str):
+    """The Hadoop path object of ``path`` and the filesystem that holds it."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target, target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its own filesystem (any URI Spark can read)."""
+    target, fs = _hadoop(spark, path)
+    return fs.exists(target)
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the shared folder for one job run."""
-    root = shared_dir(spark)
-    path = os.path.join(root, "candlewick", f"{name}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    path = f"{shared_dir(spark).rstrip('/')}/candlewick/{name}-{uuid.uuid4().hex[:12]}"
+    target, fs = _hadoop(spark, path)
+    fs.mkdirs(target)
     return path
 
 
@@ -98,22 +109,25 @@ _SHIPPED_CONF = "spark.candlewick.shipped"
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (like ``--py-files``).
 
-    Needed by the few steps that run Python on executors (the network, the
-    closed-loop backtest, stateful streams, the exchange reader).  Zips the
-    installed package once per Spark context into the shared folder.
+    Needed by the steps that run Python on executors.  Zips the installed
+    package once per Spark context and writes the archive to the shared
+    folder through Spark's own filesystem layer, so any URI works.
     """
-    if spark.conf.get(_SHIPPED_CONF, "false") == "true":
+    if spark.conf.get(_SHIPPED_CONF, "") == spark.sparkContext.applicationId:
         return
-    import zipfile
-
     import candlewick
     pkg_dir = os.path.dirname(os.path.abspath(candlewick.__file__))
-    out = os.path.join(new_work_dir(spark, "pyfiles"), "candlewick.zip")
-    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as zf:
         for base, _, files in os.walk(pkg_dir):
             for f in files:
-                if f.endswith(".py") or f.endswith(".sql"):
+                if f.endswith((".py", ".sql")):
                     full = os.path.join(base, f)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    out = f"{new_work_dir(spark, 'pyfiles')}/candlewick.zip"
+    target, fs = _hadoop(spark, out)
+    stream = fs.create(target)
+    stream.write(bytearray(packed.getvalue()))
+    stream.close()
     spark.sparkContext.addPyFile(out)
-    spark.conf.set(_SHIPPED_CONF, "true")
+    spark.conf.set(_SHIPPED_CONF, spark.sparkContext.applicationId)

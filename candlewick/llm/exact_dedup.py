@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 from candlewick.llm.rows import with_locator
 from candlewick.session import materialize, new_work_dir
 
-STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk; without preallocation a store takes only the space of its keys, however many partitions there are.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def one_space(text: Column) -> Column:
@@ -45,16 +48,18 @@ def update_state(spark: SparkSession, fingerprints: DataFrame, work: str) -> Dat
 
     retained = fingerprints.groupBy("digest").agg(
         F.min(F.struct("doc_id", "locator")).alias("keeper"), F.count(F.lit(1)).alias("copies"))
-    before = spark.conf.get(STATE_PROVIDER, None)
-    spark.conf.set(STATE_PROVIDER, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         (retained.writeStream.outputMode("update").option("checkpointLocation", f"{work}/checkpoint")
          .trigger(availableNow=True).foreachBatch(save).start().awaitTermination())
     finally:
-        if before is None:
-            spark.conf.unset(STATE_PROVIDER)
-        else:
-            spark.conf.set(STATE_PROVIDER, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
     states = spark.read.parquet(log)
     if states.agg(F.max("batch")).first()[0] == 0:
         return states.drop("batch")

@@ -13,6 +13,7 @@ text, while most words of a text are found in a table of bounded size.
 from __future__ import annotations
 
 import json
+import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -27,7 +28,7 @@ from candlewick.session import ship_package
 #: How byte-level tokenizers split text into words, in terms of Python's classes.
 WORD = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
 #: Distinct words that a task's table holds before it starts anew.
-TABLE_WORDS = 400_000
+TABLE_WORDS = 300_000
 
 
 def _byte_of_char() -> dict[str, int]:
@@ -41,6 +42,7 @@ class WordTable:
     """Encodes and decodes texts with a byte-level BPE tokenizer, word by word."""
 
     def __init__(self, definition: str, special: bool = True):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task a core
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
@@ -81,7 +83,7 @@ class WordTable:
             pass
         if len(self.ids) > TABLE_WORDS:
             self.ids.clear()
-        new = list(set(words) - self.ids.keys())
+        new = [word for word in set(words) if word not in self.ids]
         for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.ids[word] = np.array(found.ids, np.int32).tobytes()
         return b"".join(map(self.ids.__getitem__, words))

@@ -104,6 +104,8 @@ def materialize(df, name: str = "stage"):
 
 
 _SHIPPED_CONF = "spark.candlewick.shipped"
+#: Rows vary from a few bytes to whole books, so their number does not bound what a Python worker holds.
+_BATCH_CONF, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20)
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -111,7 +113,8 @@ def ship_package(spark: SparkSession) -> None:
 
     Needed by the steps that run Python on executors.  Zips the installed
     package once per Spark context and writes the archive to the shared
-    folder through Spark's own filesystem layer, so any URI works.
+    folder through Spark's own filesystem layer, so any URI works.  Also
+    bounds the bytes of a batch sent to Python, unless the session does.
     """
     if spark.conf.get(_SHIPPED_CONF, "") == spark.sparkContext.applicationId:
         return
@@ -131,3 +134,5 @@ def ship_package(spark: SparkSession) -> None:
     stream.close()
     spark.sparkContext.addPyFile(out)
     spark.conf.set(_SHIPPED_CONF, spark.sparkContext.applicationId)
+    if spark.sparkContext.getConf().get(_BATCH_CONF) is None:
+        spark.conf.set(_BATCH_CONF, _BATCH_BYTES)

@@ -6,8 +6,8 @@ consistent weighted sampling draws from each set so that two sets draw the
 same sample with a probability equal to their weighted Jaccard similarity.
 Samples are joined into bands.  Documents that share a band are compared with
 one leader of that band by their exact weighted similarity, and links form
-classes.  Bands that still hold several classes choose new leaders until a
-round finds no further link, so no group is ever compared pair by pair.
+classes.  Bands that still hold several classes choose new leaders until
+hardly any comparison gives a link, so no group is ever compared pair by pair.
 """
 
 from __future__ import annotations
@@ -27,8 +27,10 @@ from candlewick.llm.words import SPACES_AND_PUNCTUATION, mix, ngram_hashes, word
 from candlewick.session import materialize, ship_package
 
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
-#: A pair at the similarity bound shares a band with probability 1 - (1 - 0.8**4)**16 = 0.9998.
-BANDS, BAND_SAMPLES = 16, 4
+#: A pair at the similarity bound shares a band with probability 1 - (1 - 0.8**4)**12 = 0.998.
+BANDS, BAND_SAMPLES = 12, 4
+#: Leaders a band after the first round, and the share of links among compared pairs below which rounds end.
+LEADERS, FEW_LINKS = 8, 1e-3
 #: Classes for document frequencies; a fixed number, so the table that workers get has a fixed size.
 FREQUENCY_BUCKETS = 1 << 20
 #: A run of words that is rare weighs this much more than one that every document has.  The copies of a
@@ -219,10 +221,13 @@ def find_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", a
     compared, turn = None, 0
     while True:
         standing = members.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
-        order = F.struct(F.lit(0) if turn == 0 else F.xxhash64("doc_id", "band", F.lit(turn)), F.col("doc_id"), F.col("root"))
-        leaders = (standing.groupBy("band", "value").agg(F.min(order).alias("l"), F.min("root").alias("a"), F.max("root").alias("b"))
-                   .where("a <> b").select("band", "value", F.col("l.doc_id").alias("leader"), F.col("l.root").alias("leader_root")))
-        pairs = standing.join(leaders, ["band", "value"]).where("root <> leader_root").select("doc_id", "leader").distinct()
+        lot = F.lit(0) if turn == 0 else F.xxhash64("doc_id", "band", F.lit(turn))
+        mixed = standing.groupBy("band", "value").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a <> b")
+        split = standing.join(mixed.select("band", "value"), ["band", "value"])
+        lots = F.pmod(F.xxhash64("doc_id"), F.lit(1 if turn == 0 else LEADERS))
+        leaders = (split.groupBy("band", "value", lots).agg(F.min(F.struct(lot, "doc_id", "root")).alias("l"))
+                   .select("band", "value", F.col("l.doc_id").alias("leader"), F.col("l.root").alias("leader_root")))
+        pairs = split.join(leaders, ["band", "value"]).where("root <> leader_root").select("doc_id", "leader").distinct()
         if compared is not None:
             pairs = pairs.join(compared, ["doc_id", "leader"], "left_anti")
         pairs = materialize(pairs, "pairs")
@@ -230,9 +235,12 @@ def find_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", a
                  .join(texts.select(F.col("doc_id").alias("leader"), F.col("text").alias("b")), "leader"))
         found = materialize(similarity(sides, weights, "a", "b").where(F.col("similarity") >= at_least)
                             .select(F.col("doc_id").alias("a"), F.col("leader").alias("b")), "similar")
-        if found.isEmpty():
+        links = found.count()
+        if not links:
             break
         classes = connected_classes(classes.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(found))
+        if turn and links < FEW_LINKS * pairs.count():
+            break
         compared = pairs if compared is None else compared.unionByName(pairs)
         turn += 1
 

@@ -7,13 +7,10 @@ so rows are cut into blocks of ``B`` consecutive positions:
 
 * inside a block, ``local(n) = d^j * running_sum(x * d^-j)`` where ``j`` is
   the position inside the block (a window partitioned by key and block);
-* ``S(n) = local(n) + d^(j+1) * local(last row of the previous block)``,
-  taken with a ``last(..., ignorenulls)`` window over the preceding rows.
+* ``S(n) = local(n) + d^(j+1) * E``, where ``E`` folds the last values of
+  all earlier blocks, ``E = local(last of the previous block) + d^B * E'``.
 
-Blocks older than the previous one weigh at most ``d^B <= e^-TAIL`` and are
-dropped; with ``TAIL = 40`` that is below double precision.  Everything is
-expressed with built-in window functions, so it stays in the JVM and uses
-only a sort within each key partition, never a Python worker.
+Every earlier row counts, so the sum stays exact however long a series was zero.
 """
 
 from __future__ import annotations
@@ -77,8 +74,9 @@ def decayed_sums(df: DataFrame, specs: Sequence[tuple[str, str, float]],
     carries = {}
     for x, out, d in rest:
         loc = f"_loc_{out}"
-        prev_end = f"last(CASE WHEN {pos} = {size - 1} THEN {loc} END, true) OVER ({before})"
-        carries[out] = F.expr(f"{loc} + coalesce(pow({_lit(d)}, {pos} + 1) * {prev_end}, 0D)")
+        ends = f"collect_list(CASE WHEN {pos} = {size - 1} THEN {loc} END) OVER ({before})"
+        earlier = f"aggregate({ends}, 0D, (s, x) -> s * pow({_lit(d)}, {size}) + x)"
+        carries[out] = F.expr(f"{loc} + pow({_lit(d)}, {pos} + 1) * {earlier}")
     df = df.withColumns(carries)
     return df.drop(blk, pos, *locals_.keys())
 

@@ -165,4 +165,5 @@ def to_param_table(spark: SparkSession, net: AllocationNetwork, model_id: str) -
     pdf["in_idx"] = pdf["in_idx"].astype("Int32")
     pdf["layer"] = pdf["layer"].astype("int32")
     pdf["out_idx"] = pdf["out_idx"].astype("int32")
-    return spark.createDataFrame(pdf, schema)
+    rows = [tuple(None if v is pd.NA else v for v in row) for row in pdf.astype(object).itertuples(index=False)]
+    return spark.createDataFrame(rows, schema)

@@ -18,6 +18,7 @@ from candlewick.operators import quality as qx
 from candlewick.operators import scoring as sc
 from candlewick.operators import ingest as ig
 from candlewick.schemas import BAR_VALUES, EXCHANGE_PAGES
+from candlewick.session import path_exists
 from candlewick.sources import bars as bx
 from candlewick.sources import pages as pg
 from candlewick.sources import sinks as sk
@@ -170,7 +171,7 @@ def ingest_job(spark: SparkSession, root: str, out: str) -> dict[str, str]:
     paths["counts"] = _write(ig.ingest_counts(tagged, landed), f"{out}/ingest_counts")
     store = f"{out}/stores"
     binance = f"{store}/exchange=binance"
-    if not _exists(binance):
+    if not path_exists(spark, binance):
         sk.write_bar_store(bx.load_bars(spark, root), binance)
     for exchange in ("binance", "upbit"):
         sk.upsert_bars(spark, f"{store}/exchange={exchange}", incoming[exchange],
@@ -179,11 +180,6 @@ def ingest_job(spark: SparkSession, root: str, out: str) -> dict[str, str]:
     return paths
 
 
-def _exists(path: str) -> bool:
-    import os
-    return "://" not in path and os.path.exists(path)
-
-
 def read_stores(spark: SparkSession, store: str) -> DataFrame:
     """Both exchanges' stores as one table with an ``exchange`` column."""
     return spark.read.parquet(store).select("exchange", "symbol", "date", *BAR_VALUES)

@@ -167,15 +167,23 @@ class ExchangePagesReader(DataSourceReader):
         limit = int(o.get("limit", PAGE_SIZE[partition.exchange]))
         start, end = dt.date.fromisoformat(partition.start), dt.date.fromisoformat(partition.end)
         cursor = first_cursor(partition.exchange, start, end)
-        page_no = 0
+        page_no = failures = 0
+        retries = int(o.get("retries", 5))
         while self._more(partition.exchange, cursor, start, end):
             status, body = transport(partition.exchange, partition.pair, cursor, limit, end)
-            yield (partition.fetch_id * 10_000 + page_no, partition.fetch_id, partition.exchange,
+            yield ((partition.fetch_id << 32) + page_no, partition.fetch_id, partition.exchange,
                    partition.pair, start, end, page_no, dt.datetime.now(dt.timezone.utc),
                    int(status), body)
             page_no += 1
             if status != 200:
-                break
+                if failures == retries:
+                    if o.get("on_error", "fail") == "stop":
+                        break
+                    raise RuntimeError(f"{partition.exchange} {partition.pair} at {cursor}: status {status}, {failures + 1} times")
+                failures += 1
+                time.sleep(pause * 2 ** failures)
+                continue
+            failures = 0
             try:
                 cursor, _ = next_cursor(partition.exchange, body)
             except (ValueError, KeyError, IndexError, TypeError):
@@ -196,6 +204,10 @@ class ExchangePagesReader(DataSourceReader):
 class ExchangePagesSource(DataSource):
     """``spark.read.format("exchange_pages")``: raw candle pages per pair and slice.
 
+    A failed request is repeated after a growing pause; after ``retries``
+    failures (5) the task fails, or with ``on_error=stop`` the slice ends.
+    Failed answers are rows too, with their status.
+
     Options: ``exchange`` (binance or upbit), ``pairs`` (comma-separated)
     with ``start`` and ``end`` (ISO dates, inclusive) and ``slice_days``, or
     ``ranges`` (JSON list of ``[pair, start, end]``); ``transport``

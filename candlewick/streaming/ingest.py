@@ -15,10 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from candlewick.schemas import BAR_VALUES
+from candlewick.session import path_exists
 from candlewick.sources import pages as pg
 from candlewick.sources.bars import latest_per_key
 
@@ -40,11 +40,9 @@ def _order() -> list:
 
 def read_store(spark: SparkSession, base: str, exchange: str) -> DataFrame:
     path = f"{base}/{exchange}"
-    try:
-        return spark.read.schema(STORE).parquet(path)
-    except AnalysisException:
-        # The store has not been written yet.
+    if not path_exists(spark, path):
         return spark.createDataFrame([], STORE)
+    return spark.read.schema(STORE).parquet(path)
 
 
 def init_stores(spark: SparkSession, base: str, stored_bars: DataFrame) -> None:

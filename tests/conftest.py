@@ -3,19 +3,17 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
-from candlewick.session import build_session
+from candlewick.session import build_session, shared_dir
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = build_session("local[4]", app="candlewick-tests", shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="candlewick-tests-"))
+    shared_dir(session)
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

@@ -44,7 +44,7 @@ def test_forward_and_backward_paging(spark):
     def read(name, pair):
         return (spark.read.format("exchange_pages").option("exchange", name).option("pairs", pair)
                 .option("start", start.isoformat()).option("end", end.isoformat())
-                .option("pause_seconds", "0")
+                .option("pause_seconds", "0").option("retries", "0").option("on_error", "stop")
                 .option("transport", "candlewick.sources.exchange:ArchiveTransport")
                 .option("transport.path", archive).load())
 

@@ -164,3 +164,25 @@ def test_complete_holdings_flags_over_allocation(spark):
     legs = spark.createDataFrame([("U", "A", "B")], "universe_id string, sym0 string, sym1 string")
     r = sc.complete_holdings(h, legs).first()
     assert r["cash"] == 0.0 and r["over_allocated"] is True
+
+
+def test_decayed_sum_keeps_all_earlier_blocks(spark):
+    """One early value, then zeros for several blocks: the sum is that value, decayed."""
+    from candlewick.functions import ewm
+    d, n = 13 / 14, 1300
+    rows = spark.createDataFrame([("A", i, 1.0 if i == 0 else 0.0) for i in range(n)], "k string, i long, x double")
+    got = ewm.decayed_sums(rows, [("x", "s", d)], ["k"], "i").orderBy("i").toPandas()
+    assert all(abs(s / d ** i - 1) < 1e-9 for i, s in zip(got.i, got.s))
+
+
+def test_short_candle_yields_nulls(spark):
+    import datetime as dt
+
+    from candlewick.sources.pages import pages_to_bars
+    day, now = dt.date(2024, 1, 1), dt.datetime(2024, 1, 3)
+    pages = spark.createDataFrame(
+        [(1, 1, "binance", "AURUSDT", day, day, 0, now, 200, '[["1704067200000", "1.0", "2.0"]]')],
+        "page_id long, fetch_id long, exchange string, pair string, range_start date, range_end date, page_no int, "
+        "fetched_at timestamp, status int, body string")
+    row = pages_to_bars(pages, "binance").first()
+    assert (row.date, row.open, row.close) == (day, 1.0, None)

@@ -143,3 +143,18 @@ def test_store_layout_one_folder_per_symbol_dates_ascending(spark, sf001):
     for f in glob.glob(f"{base}/symbol=*/*.parquet"):
         dates = pq.read_table(f, columns=["date"]).column("date").to_pylist()
         assert dates == sorted(dates)
+
+
+def test_rerun_on_a_uri_store_keeps_stored_candles(spark, sf001):
+    """A candle stored before a second ingest run is still there after it."""
+    from candlewick.plans import jobs
+    from candlewick.session import new_work_dir
+    out = new_work_dir(spark, "ingest-uri")
+    out = out if "://" in out else "file://" + out.removeprefix("file:")
+    jobs.ingest_job(spark, sf001, out)
+    store = f"{out}/stores/exchange=binance"
+    extra = spark.createDataFrame([("ZZZ", 1.0)], "symbol string, close double").selectExpr(
+        "symbol", "date'2001-01-01' AS date", "close AS open", "close AS high", "close AS low", "close", "close AS volume")
+    sk.append_new_bars(spark, store, extra)
+    jobs.ingest_job(spark, sf001, out)
+    assert sk.read_bar_store(spark, store).where("symbol = 'ZZZ'").count() == 1

@@ -90,11 +90,15 @@ def telling_features(sample: DataFrame, categories: list[str], text: str, count:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, 0)):
             hashes, row = text_features(batch.column(0))
-            pair = np.unique(np.rec.fromarrays([hashes, row], names="h,r"))
-            names, first = np.unique(pair.h, return_index=True)
-            columns = [np.diff(np.append(first, len(pair)))]
+            order = np.lexsort((row, hashes))
+            hashes, row = hashes[order], row[order]
+            changed = np.diff(hashes, prepend=~hashes[:1]) != 0
+            once = changed | (np.diff(row, prepend=-1) != 0)
+            row, names = row[once], hashes[changed]
+            first = np.flatnonzero(changed[once])
+            columns = [np.diff(np.append(first, len(row)))]
             for label in batch.columns[1:]:
-                columns.append(np.add.reduceat(label.to_numpy(zero_copy_only=False)[pair.r], first) if len(first) else first)
+                columns.append(np.add.reduceat(label.to_numpy(zero_copy_only=False)[row], first) if len(first) else first)
             yield pa.record_batch([names.view(np.int64), *(c.astype(np.int64) for c in columns)], ["feature", "n", *categories])
 
     schema = ", ".join(f"`{c}` long" for c in ["feature", "n", *categories])

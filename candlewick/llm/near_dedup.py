@@ -179,9 +179,7 @@ def connected_classes(links: DataFrame) -> DataFrame:
     is no burden.  Ends when all nodes hang on their root.
     """
     edges = materialize(links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct(), "links")
-    mark = lambda e: tuple(e.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "root"))).first())
-    seen = mark(edges)
-    while True:
+    while not _hang_on_roots(edges):
         both = edges.unionByName(edges.select(F.col("root").alias("node"), F.col("node").alias("root")))
         least = both.groupBy("node").agg(F.min("root").alias("m")).select("node", F.least("m", "node").alias("m"))
         large = both.where("root > node").join(least, "node").select(F.col("root").alias("node"), F.col("m").alias("root"))
@@ -190,10 +188,14 @@ def connected_classes(links: DataFrame) -> DataFrame:
         small = (large.join(lowest, "node").select(F.col("root").alias("node"), F.col("m").alias("root"))
                  .unionByName(lowest.select("node", F.col("m").alias("root"))).where("node <> root").distinct())
         edges = materialize(small, "links")
-        now = mark(edges)
-        if now == seen:
-            return edges
-        seen = now
+    return edges
+
+
+def _hang_on_roots(edges: DataFrame) -> bool:
+    """Whether every node has one root and no root has a root of its own."""
+    ends = edges.select("node", F.lit(1).alias("up")).unionByName(edges.select(F.col("root").alias("node"), F.lit(0).alias("up")))
+    wrong = ends.groupBy("node").agg(F.sum("up").alias("up"), F.min("up").alias("least")).where("up > 1 or up = 1 and least = 0")
+    return wrong.count() == 0
 
 
 def find_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", at_least: float = SIMILARITY) -> DataFrame:

@@ -5,8 +5,8 @@ number of occurrences times a damped inverse document frequency.  Improved
 consistent weighted sampling draws from each set so that two sets draw the
 same sample with a probability equal to their weighted Jaccard similarity.
 Samples are joined into bands.  Documents that share a band are compared with
-one leader of that band by their exact weighted similarity, and links form
-classes.  Bands that still hold several classes choose new leaders until
+one leader of that band, first by four bits of every sample and then, unless
+these rule a link out, by their exact weighted similarity; links form classes.  Bands that still hold several classes choose new leaders until
 hardly any comparison gives a link, so no group is ever compared pair by pair.
 """
 
@@ -19,7 +19,7 @@ from hashlib import blake2b
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.llm.rows import slices
@@ -31,6 +31,9 @@ SHINGLE_WORDS, SIMILARITY = 5, 0.8
 BANDS, BAND_SAMPLES = 12, 4
 #: Leaders a band after the first round, and the share of links among compared pairs below which rounds end.
 LEADERS, FEW_LINKS = 8, 1e-3
+#: Samples in which two documents may differ and still have their texts compared.  Of pairs at the
+#: similarity bound, under 1 in 1,000 differ in more of the 48 samples.
+MOST_DIFFERENT = 19
 #: Classes for document frequencies; a fixed number, so the table that workers get has a fixed size.
 FREQUENCY_BUCKETS = 1 << 20
 #: A run of words that is rare weighs this much more than one that every document has.  The copies of a
@@ -123,16 +126,18 @@ def weighted_samples(shingles: np.ndarray, weights: np.ndarray, edges: np.ndarra
 
 
 def sketch(docs: DataFrame, weights: Broadcast, text: str) -> DataFrame:
-    """Add ``same`` (equal for texts with the same words in the same order) and ``bands``.
+    """Add ``same`` (equal for texts with the same words in the same order), ``bands`` and ``bits``.
+
+    ``bits`` holds four bits of each sample, 16 samples a number.
 
     Texts without words are the same only if their bytes are.  Texts with
     fewer than five words have no bands: they are near-duplicates only of texts with the same words.
     """
 
-    @F.arrow_udf("struct<same: binary, bands: array<long>>")
+    @F.arrow_udf("struct<same: binary, bands: array<long>, bits: array<long>>")
     def sketched(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for whole in batches:
-            same, bands = [], []
+            same, bands, bits = [], [], []
             for batch in slices(pa.record_batch([whole], ["text"]), 0):
                 texts = batch.column(0)
                 words, offsets = word_hashes(texts, SPACES_AND_PUNCTUATION)
@@ -144,12 +149,27 @@ def sketch(docs: DataFrame, weights: Broadcast, text: str) -> DataFrame:
                 joined = np.zeros((len(samples), BANDS), np.uint64)
                 for k in range(BAND_SAMPLES):
                     joined = mix(joined * np.uint64(31) + samples[:, k::BAND_SAMPLES] + np.uint64(1))
+                nibbles = (mix(samples) & np.uint64(15)).reshape(len(samples), -1, 16) << np.arange(0, 64, 4, dtype=np.uint64)
+                bits += list(np.bitwise_or.reduce(nibbles, axis=2).view(np.int64))
                 bands += [row if b > a else None for row, a, b in zip(joined.view(np.int64), edges[:-1], edges[1:])]
-            yield pa.StructArray.from_arrays([pa.array(same, pa.binary()), pa.array(bands, pa.list_(pa.int64()))], ["same", "bands"])
+            numbers = pa.list_(pa.int64())
+            yield pa.StructArray.from_arrays([pa.array(same, pa.binary()), pa.array(bands, numbers), pa.array(bits, numbers)],
+                                             ["same", "bands", "bits"])
 
     return docs.withColumn("sketch", sketched(F.col(text))).select("doc_id", "sketch.*")
 
 
+def different_samples(a: str, b: str) -> Column:
+    """In how many samples two ``bits`` columns differ."""
+    total = F.lit(0)
+    for i in range(BANDS * BAND_SAMPLES // 16):
+        x = F.col(a)[i].bitwiseXOR(F.col(b)[i])
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
+        total += F.bit_count(x.bitwiseAND(F.lit(0x1111111111111111)))
+    return total
+
+
 def similarity(pairs: DataFrame, weights: Broadcast, a: str, b: str, name: str = "similarity") -> DataFrame:
     """Add the weighted Jaccard similarity of two text columns."""
 
@@ -212,9 +232,9 @@ def find_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", a
     weights = spark.sparkContext.broadcast(rarity(docs, "text"))
     sketches = materialize(sketch(docs, weights, "text"), "sketches")
     # Of texts with the same words, one stands for all from here on.
-    first = materialize(sketches.groupBy("same").agg(F.min(F.struct("doc_id", "bands")).alias("first"))
-                        .select("same", F.col("first.doc_id").alias("doc_id"), "first.bands"), "first-of-same")
-    bands = first.select("doc_id", F.posexplode("bands").alias("band", "value"))
+    first = materialize(sketches.groupBy("same").agg(F.min(F.struct("doc_id", "bands", "bits")).alias("first"))
+                        .select("same", F.col("first.doc_id").alias("doc_id"), "first.bands", "first.bits"), "first-of-same")
+    bands = first.select("doc_id", "bits", F.posexplode("bands").alias("band", "value"))
     shared = bands.groupBy("band", "value").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     members = materialize(bands.join(shared, ["band", "value"]), "band-members")
     texts = materialize(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "band-texts")
@@ -227,9 +247,11 @@ def find_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", a
         mixed = standing.groupBy("band", "value").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a <> b")
         split = standing.join(mixed.select("band", "value"), ["band", "value"])
         lots = F.pmod(F.xxhash64("doc_id"), F.lit(1 if turn == 0 else LEADERS))
-        leaders = (split.groupBy("band", "value", lots).agg(F.min(F.struct(lot, "doc_id", "root")).alias("l"))
-                   .select("band", "value", F.col("l.doc_id").alias("leader"), F.col("l.root").alias("leader_root")))
-        pairs = split.join(leaders, ["band", "value"]).where("root <> leader_root").select("doc_id", "leader").distinct()
+        leaders = (split.groupBy("band", "value", lots).agg(F.min(F.struct(lot, "doc_id", "root", "bits")).alias("l"))
+                   .select("band", "value", F.col("l.doc_id").alias("leader"), F.col("l.root").alias("leader_root"),
+                           F.col("l.bits").alias("leader_bits")))
+        pairs = (split.join(leaders, ["band", "value"]).where("root <> leader_root")
+                 .where(different_samples("bits", "leader_bits") <= MOST_DIFFERENT).select("doc_id", "leader").distinct())
         if compared is not None:
             pairs = pairs.join(compared, ["doc_id", "leader"], "left_anti")
         pairs = materialize(pairs, "pairs")

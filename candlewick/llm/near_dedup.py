@@ -235,15 +235,19 @@ def find_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", a
     first = materialize(sketches.groupBy("same").agg(F.min(F.struct("doc_id", "bands", "bits")).alias("first"))
                         .select("same", F.col("first.doc_id").alias("doc_id"), "first.bands", "first.bits"), "first-of-same")
     bands = first.select("doc_id", "bits", F.posexplode("bands").alias("band", "value"))
-    shared = bands.groupBy("band", "value").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    members = materialize(bands.join(shared, ["band", "value"]), "band-members")
+    shared = bands.groupBy("band", "value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # The original of many edited copies meets most of them, so documents in full bands lead first.
+    members = (bands.join(shared, ["band", "value"]).groupBy("doc_id")
+               .agg(F.first("bits").alias("bits"), F.sum("n").alias("met"), F.collect_list(F.struct("band", "value")).alias("places"))
+               .select("doc_id", "bits", "met", F.inline("places")))
+    members = materialize(members, "band-members")
     texts = materialize(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "band-texts")
 
     classes = spark.createDataFrame([], "node long, root long")
     compared, turn = None, 0
     while True:
         standing = members.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
-        lot = F.lit(0) if turn == 0 else F.xxhash64("doc_id", "band", F.lit(turn))
+        lot = -F.col("met") if turn < 2 else F.xxhash64("doc_id", F.lit(turn))
         mixed = standing.groupBy("band", "value").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a <> b")
         split = standing.join(mixed.select("band", "value"), ["band", "value"])
         lots = F.pmod(F.xxhash64("doc_id"), F.lit(1 if turn == 0 else LEADERS))

@@ -29,7 +29,9 @@ from candlewick.session import materialize, ship_package
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
 #: A pair at the similarity bound shares a band with probability 1 - (1 - 0.8**4)**12 = 0.998.
 BANDS, BAND_SAMPLES = 12, 4
-#: Leaders a band after the first round, and the share of links among compared pairs below which rounds end.
+#: The first round looks at so many bands only: these join most copies, which then need no comparison in the others.
+FIRST_BANDS = 3
+#: Leaders a band after the first two rounds, and the share of links among compared pairs below which rounds end.
 LEADERS, FEW_LINKS = 8, 1e-3
 #: Samples in which two documents may differ and still have their texts compared.  Of pairs at the
 #: similarity bound, under 1 in 1,000 differ in more of the 48 samples.
@@ -246,11 +248,12 @@ def find_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", a
     classes = spark.createDataFrame([], "node long, root long")
     compared, turn = None, 0
     while True:
-        standing = members.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
-        lot = -F.col("met") if turn < 2 else F.xxhash64("doc_id", F.lit(turn))
+        places = members.where(F.col("band") < (FIRST_BANDS if turn == 0 else BANDS))
+        standing = places.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+        lot = -F.col("met") if turn < 3 else F.xxhash64("doc_id", F.lit(turn))
         mixed = standing.groupBy("band", "value").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a <> b")
         split = standing.join(mixed.select("band", "value"), ["band", "value"])
-        lots = F.pmod(F.xxhash64("doc_id"), F.lit(1 if turn == 0 else LEADERS))
+        lots = F.pmod(F.xxhash64("doc_id"), F.lit(1 if turn < 2 else LEADERS))
         leaders = (split.groupBy("band", "value", lots).agg(F.min(F.struct(lot, "doc_id", "root", "bits")).alias("l"))
                    .select("band", "value", F.col("l.doc_id").alias("leader"), F.col("l.root").alias("leader_root"),
                            F.col("l.bits").alias("leader_bits")))
@@ -264,10 +267,10 @@ def find_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", a
         found = materialize(similarity(sides, weights, "a", "b").where(F.col("similarity") >= at_least)
                             .select(F.col("doc_id").alias("a"), F.col("leader").alias("b")), "similar")
         links = found.count()
-        if not links:
+        if turn and not links:
             break
         classes = connected_classes(classes.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(found))
-        if turn and links < FEW_LINKS * pairs.count():
+        if turn > 1 and links < FEW_LINKS * pairs.count():
             break
         compared = pairs if compared is None else compared.unionByName(pairs)
         turn += 1

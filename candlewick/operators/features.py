@@ -161,5 +161,17 @@ def with_split(rows: DataFrame, ratio: float = TRAIN_RATIO) -> DataFrame:
     return rows.withColumn("k", F.row_number().over(_by_universe("split")) - 1)
 
 
+def price_rows(raw: DataFrame) -> DataFrame:
+    """Closes and split labels on feature dates: all that ledgers and benchmarks read."""
+    return with_split(raw.select("universe_id", "date", "fidx", "sym0", "sym1", "a0_close", "a1_close"))
+
+
+def newest_zscores(raw: DataFrame, count: int) -> DataFrame:
+    """The newest ``count`` rows of each universe, standardised by the statistics of all its rows."""
+    place = F.row_number().over(Window.partitionBy("universe_id").orderBy(F.col("date").desc()))
+    newest = raw.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
+    return zscore(newest, wide_stats(raw))
+
+
 def feature_array(cols=WIDE_FEATURES) -> Column:
     return F.expr("array(" + ", ".join(cols) + ")")

@@ -178,6 +178,17 @@ def buy_and_hold(split_rows: DataFrame, lookback: int = LOOKBACK,
                        (F.lit(initial) * F.col("a0_close") / base).alias("value"))
 
 
+def cost_report(ledger_rows: DataFrame, initial: float = INITIAL_BALANCE) -> DataFrame:
+    """Per strategy, its turnover, the fees paid and what they took from its return."""
+    before = F.lag("equity", 1, initial).over(Window.partitionBy("strategy_id").orderBy("date"))
+    totals = (ledger_rows.withColumn("_fee", F.col("cost") * before).groupBy("strategy_id", "universe_id")
+              .agg(F.count(F.lit(1)).alias("n_steps"), F.sum("turnover").alias("total_turnover"),
+                   F.sum("_fee").alias("fees_paid"),
+                   (F.product(1 + F.col("net_return") + F.col("cost")) - 1).alias("gross_return"),
+                   (F.product(1 + F.col("net_return")) - 1).alias("cumulative_return")))
+    return totals.withColumn("fee_drag", F.col("gross_return") - F.col("cumulative_return"))
+
+
 def with_benchmark(equity: DataFrame, bench: DataFrame) -> DataFrame:
     """Strategy equity and its universe's buy-and-hold value on common dates."""
     return equity.join(bench.withColumnRenamed("value", "bench_value"), ["universe_id", "date"])

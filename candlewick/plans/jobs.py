@@ -17,7 +17,7 @@ from candlewick.operators import portfolio as px
 from candlewick.operators import quality as qx
 from candlewick.operators import scoring as sc
 from candlewick.operators import ingest as ig
-from candlewick.schemas import BAR_VALUES, EXCHANGE_PAGES
+from candlewick.schemas import BAR_VALUES, EXCHANGE_PAGES, LOOKBACK
 from candlewick.session import path_exists
 from candlewick.sources import bars as bx
 from candlewick.sources import pages as pg
@@ -79,7 +79,10 @@ def dataset_job(spark: SparkSession, root: str, out: str) -> dict[str, str]:
 def ledger_job(spark: SparkSession, root: str, out: str,
                features: dict[str, str] | None = None) -> dict[str, str]:
     """The strategy ledger of every published strategy on its test split."""
-    paths = dict(features or feature_job(spark, root, f"{out}/features", publish=False))
+    if features is None:
+        raw = fx.raw_feature_rows(bx.load_bars(spark, root), _universes(spark, root))
+        features = {"rows": _write(fx.price_rows(raw), f"{out}/price_rows")}
+    paths = dict(features)
     rows = spark.read.parquet(paths["rows"])
     grid = px.decision_grid(_weights(spark, root), _universes(spark, root), px.evaluation_rows(rows))
     paths["ledger"] = _write(px.ledger(grid), f"{out}/ledger")
@@ -106,8 +109,9 @@ def backtest_job(spark: SparkSession, root: str, out: str) -> dict[str, str]:
 
 def recommend_job(spark: SparkSession, root: str, out: str) -> dict[str, str]:
     """Recommendations per account and leg from the newest features."""
-    paths = feature_job(spark, root, f"{out}/features", publish=False)
-    rows = spark.read.parquet(paths["rows"])
+    raw = fx.raw_feature_rows(bx.load_bars(spark, root), _universes(spark, root))
+    paths = {"raw": _write(raw, f"{out}/feature_rows_raw")}
+    rows = fx.newest_zscores(spark.read.parquet(paths["raw"]), LOOKBACK)
     unis = _universes(spark, root)
     legs = fx.universe_legs(unis)
     holdings = read_table(spark, root, "holdings").select(
@@ -120,13 +124,10 @@ def recommend_job(spark: SparkSession, root: str, out: str) -> dict[str, str]:
 
 
 def page_quarantine_job(spark: SparkSession, root: str, out: str) -> dict[str, str]:
-    """Split fetched pages into usable pages and quarantined ones with a reason."""
+    """Write the fetched pages that yield no candle, with the reason."""
     status = pg.page_status(read_table(spark, root, "exchange_pages"))
-    return {
-        "quarantine": _write(status.where(F.col("reason").isNotNull()).drop("body"),
-                             f"{out}/pages_quarantine"),
-        "usable": _write(status.where(F.col("reason").isNull()).drop("reason"), f"{out}/pages_usable"),
-    }
+    return {"quarantine": _write(status.where(F.col("reason").isNotNull()).drop("body"),
+                                 f"{out}/pages_quarantine")}
 
 
 def weight_validation_job(spark: SparkSession, root: str, out: str) -> dict[str, str]:

@@ -19,11 +19,13 @@ from candlewick.operators import metrics as mx
 from candlewick.operators import portfolio as px
 from candlewick.operators import ingest as ig
 from candlewick.operators import quality as qx
+from candlewick.operators import exchange as xx
 from candlewick.operators import rewards as rw
 from candlewick.operators import scoring as sc
 from candlewick.operators import training as tr
+from candlewick.operators.ranking import with_rank
 from candlewick.plans import jobs
-from candlewick.schemas import BAR_VALUES, PRICE_BARS, WIDE_FEATURES
+from candlewick.schemas import BAR_VALUES, LOOKBACK, PRICE_BARS, WIDE_FEATURES
 from candlewick.session import materialize, new_work_dir
 from candlewick.sources import bars as bx
 from candlewick.sources import pages as pg
@@ -56,8 +58,13 @@ def split_rows(spark: SparkSession, root: str) -> DataFrame:
     return materialize(fx.with_split(fx.zscore(raw_rows(spark, root))), "split-rows")
 
 
+def price_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Closes and split labels on feature dates, materialised once."""
+    return materialize(fx.price_rows(fx.raw_feature_rows(bars(spark, root), universes(spark, root))), "price-rows")
+
+
 def decisions(spark: SparkSession, root: str, split: DataFrame | None = None) -> DataFrame:
-    return px.evaluation_rows(split if split is not None else split_rows(spark, root))
+    return px.evaluation_rows(split if split is not None else price_rows(spark, root))
 
 
 def ledger_rows(spark: SparkSession, root: str, split: DataFrame | None = None) -> DataFrame:
@@ -72,12 +79,12 @@ def equity_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bench_rows(spark: SparkSession, root: str) -> DataFrame:
-    return px.buy_and_hold(split_rows(spark, root))
+    return px.buy_and_hold(price_rows(spark, root))
 
 
 def aligned_rows(spark: SparkSession, root: str) -> DataFrame:
     """Equity and benchmark values on common dates, from one feature stage."""
-    split = split_rows(spark, root)
+    split = price_rows(spark, root)
     equity = px.equity_curve(ledger_rows(spark, root, split))
     return px.with_benchmark(equity, px.buy_and_hold(split))
 
@@ -381,9 +388,16 @@ def best_strategy(spark: SparkSession, root: str) -> DataFrame:
 
 def strategy_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     ev = evaluate_strategies(spark, root)
-    w = Window.partitionBy("universe_id").orderBy(F.col("sharpe_ratio").desc(), F.col("strategy_id"))
-    return ev.select("universe_id", "strategy_id", F.row_number().over(w).cast("int").alias("rank"),
-                     "sharpe_ratio", "cumulative_return", "max_drawdown")
+    ranked = with_rank(ev, [F.col("sharpe_ratio").desc(), F.col("strategy_id")], group="universe_id")
+    return ranked.select("universe_id", "strategy_id", F.col("rank").cast("int").alias("rank"),
+                         "sharpe_ratio", "cumulative_return", "max_drawdown")
+
+
+def strategy_cost_report(spark: SparkSession, root: str) -> DataFrame:
+    """Turnover, fees and fee drag of each strategy, the costliest ranked first."""
+    report = px.cost_report(ledger_rows(spark, root))
+    # Adding zero turns a negative zero into zero, which sorts as equal.
+    return with_rank(report, [(F.round("fee_drag", 9) + 0.0).desc(), F.col("strategy_id")], "cost_rank")
 
 
 def strategy_return_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
@@ -425,13 +439,13 @@ def complete_holdings(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_lookback_vector(spark: SparkSession, root: str) -> DataFrame:
     """Per account, its universe's newest 20 feature rows then its holdings."""
-    windows = sc.latest_windows(fx.zscore(raw_rows(spark, root)))
+    windows = sc.latest_windows(fx.newest_zscores(raw_rows(spark, root), LOOKBACK))
     obs = sc.account_observations(windows, complete_holdings(spark, root))
     return obs.select("account_id", "date", "obs")
 
 
 def recommendation_rows(spark: SparkSession, root: str) -> DataFrame:
-    windows = sc.latest_windows(fx.zscore(raw_rows(spark, root)))
+    windows = sc.latest_windows(fx.newest_zscores(raw_rows(spark, root), LOOKBACK))
     obs = sc.account_observations(windows, complete_holdings(spark, root))
     scored = sc.score(spark, obs, network(spark, root))
     return materialize(sc.recommendations(scored, _legs(spark, root)))
@@ -608,6 +622,16 @@ def ingest_counts(spark: SparkSession, root: str) -> DataFrame:
     return ig.ingest_counts(incoming, landed_bars(spark, root))
 
 
+def exchange_premium(spark: SparkSession, root: str) -> DataFrame:
+    """Each asset's KRW price against its USDT price at the exchange rate the day's assets imply."""
+    return xx.exchange_premium(_incoming(spark, root), _incoming(spark, root, "upbit"))
+
+
+def backfill_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Date ranges that were requested from an exchange but never received, to be requested again."""
+    return xx.open_ranges(read_table(spark, root, "fetch_log"))
+
+
 def sort_bars(spark: SparkSession, root: str) -> DataFrame:
     """Rewrite the clean bars partitioned by symbol in date order and read them back."""
     store = new_work_dir(spark, "sorted-bars")

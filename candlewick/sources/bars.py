@@ -112,9 +112,12 @@ def scan_bars_csv(spark: SparkSession, folder: str, symbols: Sequence[str] | Non
 def scan_bars_jdbc(spark: SparkSession, url: str, symbols: Sequence[str] | None = None,
                    start_date: DateLike = None, end_date: DateLike = None,
                    table: str = "ohlcv_daily", properties: dict | None = None,
-                   upper_case_names: bool = False) -> DataFrame:
+                   upper_case_names: bool = False, partitions: int = 16) -> DataFrame:
     """Read bars from a relational table, bounds and symbols applied in the query.
 
+    The rows are read by ``partitions`` tasks, each taking a range of dates
+    between the first and the last that match.
+
     The symbol list and date bounds go into the SELECT sent to the database,
     so only matching rows travel.  An unknown symbol gives no rows.  Column
     names are quoted (``date``, ``open`` and ``close`` are reserved words in
@@ -139,9 +142,15 @@ def scan_bars_jdbc(spark: SparkSession, url: str, symbols: Sequence[str] | None
         where.append(f"{ident('date')} <= CAST('{end.isoformat()}' AS DATE)")
     clause = (" WHERE " + " AND ".join(where)) if where else ""
     query = f"(SELECT {cols} FROM {table}{clause}) bars"
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", query)
+    reader = spark.read.format("jdbc").option("url", url)
     for k, v in (properties or {}).items():
         reader = reader.option(k, v)
+    day = ident("date")
+    ends = reader.option("dbtable", f"(SELECT MIN({day}) AS lo, MAX({day}) AS hi FROM {table}{clause}) ends").load().first()
+    reader = reader.option("dbtable", query)
+    if ends[0] is not None:
+        reader = (reader.option("partitionColumn", day.strip('"')).option("numPartitions", partitions)
+                  .option("lowerBound", str(ends[0])[:10]).option("upperBound", str(ends[1])[:10]))
     df = reader.load()
     return df.select(F.col("symbol").cast("string").alias("symbol"),
                      F.col("date").cast("date").alias("date"),

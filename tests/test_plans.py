@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from candlewick.operators import portfolio as px
 from candlewick.plans import queries as q
 
 
@@ -30,14 +36,25 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     assert "batch_id" not in text.split("ReadSchema")[1].split("\n")[0]
 
 
+def unpartitioned_windows(df):
+    """Window definitions whose first item is a sort order instead of a partition key."""
+    first = re.findall(r"windowspecdefinition\(([^,]*),", plan(df))
+    assert first
+    return [x for x in first if re.search(r" (ASC|DESC)\b|specifiedwindowframe", x)]
+
+
+def ledger_steps(spark, root):
+    """The ledger as a plan of its own, not as a scan of written rows."""
+    return px.ledger(px.decision_grid(q.target_weights(spark, root), q.universes(spark, root), q.decisions(spark, root)))
+
+
 def test_every_window_has_a_partition_key(spark, sf001):
-    for df in (q.indicators(spark, sf001), q.strategy_ledger(spark, sf001),
-               q.run_reward_totals(spark, sf001)):
-        for line in plan(df).split("\n"):
-            if " Window [" in line:
-                assert "[" in line.split("]")[-2] or "partition" in line.lower() or line.count("[") >= 3
+    for df in (q.indicators(spark, sf001), ledger_steps(spark, sf001), q.run_reward_totals(spark, sf001)):
+        assert not unpartitioned_windows(df)
+    total = F.row_number().over(Window.orderBy("date"))
+    assert unpartitioned_windows(q.load_bars(spark, sf001).withColumn("n", total))
 
 
 def test_ledger_has_no_python(spark, sf001):
-    text = plan(q.strategy_ledger(spark, sf001))
-    assert "Python" not in text
+    text = plan(ledger_steps(spark, sf001))
+    assert "Window" in text and "Python" not in text and "Pandas" not in text

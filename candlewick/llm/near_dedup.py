@@ -5,15 +5,17 @@ number of occurrences times a damped inverse document frequency.  Improved
 consistent weighted sampling draws from each set so that two sets draw the
 same sample with a probability equal to their weighted Jaccard similarity.
 Samples are joined into bands.  Documents that share a band are compared with
-one leader of that band, first by four bits of every sample and then, unless
-these rule a link out, by their exact weighted similarity; links form classes.  Bands that still hold several classes choose new leaders until
-hardly any comparison gives a link, so no group is ever compared pair by pair.
+leaders of that band, first by four bits of every sample and then, unless
+these rule a link out, by their exact weighted similarity; links form classes.
+That joins most copies.  Where a band still holds several classes, every pair
+of documents from different ones is then compared: by the bits of many more
+samples, and where these allow a link, by exact similarity.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from hashlib import blake2b
 
 import numpy as np
@@ -31,11 +33,16 @@ SHINGLE_WORDS, SIMILARITY = 5, 0.8
 BANDS, BAND_SAMPLES = 12, 4
 #: The first round looks at so many bands only: these join most copies, which then need no comparison in the others.
 FIRST_BANDS = 3
-#: Leaders a band after the first two rounds, and the share of links among compared pairs below which rounds end.
-LEADERS, FEW_LINKS = 8, 1e-3
+#: Leaders a band in each round; after these rounds all pairs that are left are compared.
+LEADERS = (1, 1, 8)
 #: Samples in which two documents may differ and still have their texts compared.  Of pairs at the
 #: similarity bound, under 1 in 1,000 differ in more of the 48 samples.
 MOST_DIFFERENT = 19
+#: More samples of documents in bands that leaders leave with several classes, and in how many of them two
+#: may differ.  Of pairs at the similarity bound, under 1 in 10,000 differ in more.
+MORE_SAMPLES, MOST_DIFFERENT_OF_MORE = 512, 131
+#: Members of a band that one block of pairs takes from each side, so that a large band is spread over many tasks.
+BLOCK = 256
 #: Classes for document frequencies; a fixed number, so the table that workers get has a fixed size.
 FREQUENCY_BUCKETS = 1 << 20
 #: A run of words that is rare weighs this much more than one that every document has.  The copies of a
@@ -96,8 +103,8 @@ def _draws() -> tuple[np.ndarray, ...]:
     return gamma.astype(np.float32), (1 / gamma).astype(np.float32), np.log(gamma).astype(np.float32)
 
 
-def weighted_samples(shingles: np.ndarray, weights: np.ndarray, edges: np.ndarray, count: int) -> np.ndarray:
-    """``count`` consistent weighted samples of each set, as 64-bit values; a row a set.
+def weighted_samples(shingles: np.ndarray, weights: np.ndarray, edges: np.ndarray, count: int, skip: int = 0) -> np.ndarray:
+    """``count`` consistent weighted samples of each set, after the first ``skip``, as 64-bit values; a row a set.
 
     For shingle s with weight w: t = floor(ln w / r + b), and the sample is the
     (s, t) with the smallest ln a = ln c - r (t - b) - r, where r, c and b are drawn from s.
@@ -107,7 +114,7 @@ def weighted_samples(shingles: np.ndarray, weights: np.ndarray, edges: np.ndarra
     filled = np.flatnonzero(np.diff(edges))
     log_weight = np.log(weights).astype(np.float32)
     mixed = mix(shingles + np.uint64(1))
-    seeds = mix(np.arange(1, count + 1, dtype=np.uint64)) | np.uint64(1)
+    seeds = mix(np.arange(skip + 1, skip + count + 1, dtype=np.uint64)) | np.uint64(1)
     low = np.uint64(0xFFFF)
     for start in range(0, len(shingles), STEP):
         part = slice(start, min(start + STEP, len(shingles)))
@@ -127,10 +134,18 @@ def weighted_samples(shingles: np.ndarray, weights: np.ndarray, edges: np.ndarra
     return out
 
 
+def _bits(samples: np.ndarray) -> list[np.ndarray]:
+    """Four bits of each sample: for 64 samples a number with the first bit of each, one with the second, and so on."""
+    mixed = np.zeros((len(samples), -(-samples.shape[1] // 64), 1, 64), np.uint64)
+    mixed.reshape(len(samples), -1)[:, :samples.shape[1]] = mix(samples)
+    planes = (mixed >> np.arange(4, dtype=np.uint64)[:, None] & np.uint64(1)) << np.arange(64, dtype=np.uint64)
+    return list(np.bitwise_or.reduce(planes, axis=3).reshape(len(samples), mixed.shape[1] * 4).view(np.int64))
+
+
 def sketch(docs: DataFrame, weights: Broadcast, text: str) -> DataFrame:
     """Add ``same`` (equal for texts with the same words in the same order), ``bands`` and ``bits``.
 
-    ``bits`` holds four bits of each sample, 16 samples a number.
+    ``bits`` holds four bits of each sample.
 
     Texts without words are the same only if their bytes are.  Texts with
     fewer than five words have no bands: they are near-duplicates only of texts with the same words.
@@ -151,8 +166,7 @@ def sketch(docs: DataFrame, weights: Broadcast, text: str) -> DataFrame:
                 joined = np.zeros((len(samples), BANDS), np.uint64)
                 for k in range(BAND_SAMPLES):
                     joined = mix(joined * np.uint64(31) + samples[:, k::BAND_SAMPLES] + np.uint64(1))
-                nibbles = (mix(samples) & np.uint64(15)).reshape(len(samples), -1, 16) << np.arange(0, 64, 4, dtype=np.uint64)
-                bits += list(np.bitwise_or.reduce(nibbles, axis=2).view(np.int64))
+                bits += _bits(samples)
                 bands += [row if b > a else None for row, a, b in zip(joined.view(np.int64), edges[:-1], edges[1:])]
             numbers = pa.list_(pa.int64())
             yield pa.StructArray.from_arrays([pa.array(same, pa.binary()), pa.array(bands, numbers), pa.array(bits, numbers)],
@@ -161,14 +175,26 @@ def sketch(docs: DataFrame, weights: Broadcast, text: str) -> DataFrame:
     return docs.withColumn("sketch", sketched(F.col(text))).select("doc_id", "sketch.*")
 
 
-def different_samples(a: str, b: str) -> Column:
-    """In how many samples two ``bits`` columns differ."""
+def more_bits(docs: DataFrame, weights: Broadcast, text: str) -> DataFrame:
+    """Replace the text by ``more``: bits of samples beyond those that make the bands."""
+
+    @F.arrow_udf("array<long>")
+    def sampled(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for whole in batches:
+            bits = []
+            for batch in slices(pa.record_batch([whole], ["text"]), 0):
+                shingles, n, edges = shingle_counts(batch.column(0))
+                bits += _bits(weighted_samples(shingles, n * weights.value[_bucket(shingles)], edges, MORE_SAMPLES, BANDS * BAND_SAMPLES))
+            yield pa.array(bits, pa.list_(pa.int64()))
+
+    return docs.withColumn("more", sampled(F.col(text))).drop(text)
+
+
+def different_samples(a: str, b: str, samples: int = BANDS * BAND_SAMPLES) -> Column:
+    """In how many of their ``samples`` two columns of bits differ."""
     total = F.lit(0)
-    for i in range(BANDS * BAND_SAMPLES // 16):
-        x = F.col(a)[i].bitwiseXOR(F.col(b)[i])
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
-        total += F.bit_count(x.bitwiseAND(F.lit(0x1111111111111111)))
+    for i in range(0, -(-samples // 64) * 4, 4):
+        total += F.bit_count(reduce(Column.bitwiseOR, (F.col(a)[k].bitwiseXOR(F.col(b)[k]) for k in range(i, i + 4))))
     return total
 
 
@@ -220,6 +246,43 @@ def _hang_on_roots(edges: DataFrame) -> bool:
     return wrong.count() == 0
 
 
+def pairs_with_leaders(split: DataFrame, leaders: int) -> DataFrame:
+    """Each member of a band with the band's leaders of other classes: ``a, b``.
+
+    The original of many edited copies meets most of them, so documents in full bands lead.
+    """
+    lots = F.pmod(F.xxhash64("doc_id"), F.lit(leaders))
+    chosen = (split.groupBy("band", "value", lots).agg(F.min(F.struct(-F.col("met"), "doc_id", "root", "bits")).alias("l"))
+              .select("band", "value", F.col("l.doc_id").alias("leader"), F.col("l.root").alias("leader_root"), F.col("l.bits").alias("leader_bits")))
+    return (split.join(chosen, ["band", "value"]).where("root <> leader_root")
+            .where(different_samples("bits", "leader_bits") <= MOST_DIFFERENT)
+            .select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct())
+
+
+def pairs_between_classes(split: DataFrame) -> DataFrame:
+    """All pairs ``a, b`` that share a band, are of different classes and may be similar by their samples.
+
+    One of the two is outside the band's largest class, so pairs within that
+    class are never formed.  Blocks of both sides spread a band's pairs over tasks.
+    """
+    band = ["band", "value"]
+    sizes = (split.groupBy(*band, "root").agg(F.count(F.lit(1)).alias("n")).groupBy(*band)
+             .agg(F.max(F.struct("n", "root")).alias("largest"), F.sum("n").alias("n"))
+             .select(*band, F.col("largest.root").alias("largest"), F.ceil(F.col("n") / BLOCK).alias("lots"),
+                     F.ceil((F.col("n") - F.col("largest.n")) / BLOCK).alias("other_lots")))
+    placed = split.join(sizes, band)
+    lot = lambda lots: F.pmod(F.xxhash64("doc_id"), F.col(lots))
+    each = lambda lots: F.explode(F.sequence(F.lit(0).cast("long"), F.col(lots) - 1))
+    others = placed.where("root <> largest").select(*band, "doc_id", "root", "bits", "more", lot("other_lots").alias("i"), each("lots").alias("j"))
+    everyone = placed.select(*band, F.col("doc_id").alias("to"), F.col("root").alias("to_root"), F.col("bits").alias("to_bits"),
+                             F.col("more").alias("to_more"), (F.col("root") == F.col("largest")).alias("in_largest"),
+                             each("other_lots").alias("i"), lot("lots").alias("j"))
+    alike = ((different_samples("bits", "to_bits") <= MOST_DIFFERENT)
+             & (different_samples("more", "to_more", MORE_SAMPLES) <= MOST_DIFFERENT_OF_MORE))
+    return (others.join(everyone, [*band, "i", "j"]).where("root <> to_root and (in_largest or doc_id < to)").where(alike)
+            .select(F.least("doc_id", "to").alias("a"), F.greatest("doc_id", "to").alias("b")).distinct())
+
+
 def find_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", at_least: float = SIMILARITY) -> DataFrame:
     """The class of near-duplicates that each document belongs to.
 
@@ -238,7 +301,6 @@ def find_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", a
                         .select("same", F.col("first.doc_id").alias("doc_id"), "first.bands", "first.bits"), "first-of-same")
     bands = first.select("doc_id", "bits", F.posexplode("bands").alias("band", "value"))
     shared = bands.groupBy("band", "value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    # The original of many edited copies meets most of them, so documents in full bands lead first.
     members = (bands.join(shared, ["band", "value"]).groupBy("doc_id")
                .agg(F.first("bits").alias("bits"), F.sum("n").alias("met"), F.collect_list(F.struct("band", "value")).alias("places"))
                .select("doc_id", "bits", "met", F.inline("places")))
@@ -246,34 +308,26 @@ def find_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", a
     texts = materialize(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "band-texts")
 
     classes = spark.createDataFrame([], "node long, root long")
-    compared, turn = None, 0
-    while True:
+    compared = None
+    for turn, leaders in enumerate((*LEADERS, None)):
         places = members.where(F.col("band") < (FIRST_BANDS if turn == 0 else BANDS))
         standing = places.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
-        lot = -F.col("met") if turn < 3 else F.xxhash64("doc_id", F.lit(turn))
         mixed = standing.groupBy("band", "value").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a <> b")
         split = standing.join(mixed.select("band", "value"), ["band", "value"])
-        lots = F.pmod(F.xxhash64("doc_id"), F.lit(1 if turn < 2 else LEADERS))
-        leaders = (split.groupBy("band", "value", lots).agg(F.min(F.struct(lot, "doc_id", "root", "bits")).alias("l"))
-                   .select("band", "value", F.col("l.doc_id").alias("leader"), F.col("l.root").alias("leader_root"),
-                           F.col("l.bits").alias("leader_bits")))
-        pairs = (split.join(leaders, ["band", "value"]).where("root <> leader_root")
-                 .where(different_samples("bits", "leader_bits") <= MOST_DIFFERENT).select("doc_id", "leader").distinct())
+        if leaders:
+            pairs = pairs_with_leaders(split, leaders)
+        else:
+            split = materialize(split, "split-bands")
+            more = more_bits(texts.join(split.select("doc_id").distinct(), "doc_id", "left_semi"), weights, "text")
+            pairs = pairs_between_classes(split.join(materialize(more, "more-bits"), "doc_id"))
         if compared is not None:
-            pairs = pairs.join(compared, ["doc_id", "leader"], "left_anti")
+            pairs = pairs.join(compared, ["a", "b"], "left_anti")
         pairs = materialize(pairs, "pairs")
-        sides = (pairs.join(texts, "doc_id").withColumnRenamed("text", "a")
-                 .join(texts.select(F.col("doc_id").alias("leader"), F.col("text").alias("b")), "leader"))
-        found = materialize(similarity(sides, weights, "a", "b").where(F.col("similarity") >= at_least)
-                            .select(F.col("doc_id").alias("a"), F.col("leader").alias("b")), "similar")
-        links = found.count()
-        if turn and not links:
-            break
+        sides = (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+                 .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"))
+        found = materialize(similarity(sides, weights, "text_a", "text_b").where(F.col("similarity") >= at_least).select("a", "b"), "similar")
         classes = connected_classes(classes.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(found))
-        if turn > 1 and links < FEW_LINKS * pairs.count():
-            break
         compared = pairs if compared is None else compared.unionByName(pairs)
-        turn += 1
 
     rooted = (first.select("same", "doc_id").join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
               .select("same", F.coalesce("root", "doc_id").alias("class_id")))

@@ -137,6 +137,21 @@ def test_near_copies(docs):
     assert found[2].class_id == 1 and found[10].kept and found[8].kept
 
 
+def test_near_copies_in_a_family_of_templated_texts_equal_brute_force(spark):
+    chance = random.Random(11)
+    template = chance.choices(VOCABULARY, k=400)
+    family = [template + chance.choices(VOCABULARY, k=80) for _ in range(200)]
+    copies = [text[:-30] + chance.choices(VOCABULARY, k=30) for text in family[::10]]
+    table = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(family + copies)], "doc_id long, text string")
+    weights = spark.sparkContext.broadcast(near_dedup.rarity(table, "text"))
+    pairs = table.toDF("a", "left").join(table.toDF("b", "right"), F.expr("a < b"))
+    root = list(range(len(family + copies)))
+    for r in near_dedup.similarity(pairs, weights, "left", "right").where(F.col("similarity") >= near_dedup.SIMILARITY).collect():
+        root = [min(root[r.a], root[r.b]) if x in (root[r.a], root[r.b]) else x for x in root]
+    assert 150 < len(set(root)) <= 200
+    assert {r.doc_id: r.class_id for r in near_dedup.find_near_copies(table).collect()} == dict(enumerate(root))
+
+
 def test_samples_agree_as_often_as_sets_are_similar():
     left, right = (pa.array([" ".join(VOCABULARY[a:a + 1000])]) for a in (0, 200))
     draws = []

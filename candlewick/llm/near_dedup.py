@@ -172,7 +172,7 @@ def sketch(docs: DataFrame, weights: Broadcast, text: str) -> DataFrame:
             yield pa.StructArray.from_arrays([pa.array(same, pa.binary()), pa.array(bands, numbers), pa.array(bits, numbers)],
                                              ["same", "bands", "bits"])
 
-    return docs.withColumn("sketch", sketched(F.col(text))).select("doc_id", "sketch.*")
+    return docs.withColumn("sketch", sketched(F.col(text))).select("row", "doc_id", "sketch.*")
 
 
 def more_bits(docs: DataFrame, weights: Broadcast, text: str) -> DataFrame:
@@ -251,12 +251,12 @@ def pairs_with_leaders(split: DataFrame, leaders: int) -> DataFrame:
 
     The original of many edited copies meets most of them, so documents in full bands lead.
     """
-    lots = F.pmod(F.xxhash64("doc_id"), F.lit(leaders))
-    chosen = (split.groupBy("band", "value", lots).agg(F.min(F.struct(-F.col("met"), "doc_id", "root", "bits")).alias("l"))
-              .select("band", "value", F.col("l.doc_id").alias("leader"), F.col("l.root").alias("leader_root"), F.col("l.bits").alias("leader_bits")))
+    lots = F.pmod(F.xxhash64("row"), F.lit(leaders))
+    chosen = (split.groupBy("band", "value", lots).agg(F.min(F.struct(-F.col("met"), "row", "root", "bits")).alias("l"))
+              .select("band", "value", F.col("l.row").alias("leader"), F.col("l.root").alias("leader_root"), F.col("l.bits").alias("leader_bits")))
     return (split.join(chosen, ["band", "value"]).where("root <> leader_root")
             .where(different_samples("bits", "leader_bits") <= MOST_DIFFERENT)
-            .select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct())
+            .select(F.least("row", "leader").alias("a"), F.greatest("row", "leader").alias("b")).distinct())
 
 
 def pairs_between_classes(split: DataFrame) -> DataFrame:
@@ -271,72 +271,81 @@ def pairs_between_classes(split: DataFrame) -> DataFrame:
              .select(*band, F.col("largest.root").alias("largest"), F.ceil(F.col("n") / BLOCK).alias("lots"),
                      F.ceil((F.col("n") - F.col("largest.n")) / BLOCK).alias("other_lots")))
     placed = split.join(sizes, band)
-    lot = lambda lots: F.pmod(F.xxhash64("doc_id"), F.col(lots))
+    lot = lambda lots: F.pmod(F.xxhash64("row"), F.col(lots))
     each = lambda lots: F.explode(F.sequence(F.lit(0).cast("long"), F.col(lots) - 1))
-    others = placed.where("root <> largest").select(*band, "doc_id", "root", "bits", "more", lot("other_lots").alias("i"), each("lots").alias("j"))
-    everyone = placed.select(*band, F.col("doc_id").alias("to"), F.col("root").alias("to_root"), F.col("bits").alias("to_bits"),
+    others = placed.where("root <> largest").select(*band, "row", "root", "bits", "more", lot("other_lots").alias("i"), each("lots").alias("j"))
+    everyone = placed.select(*band, F.col("row").alias("to"), F.col("root").alias("to_root"), F.col("bits").alias("to_bits"),
                              F.col("more").alias("to_more"), (F.col("root") == F.col("largest")).alias("in_largest"),
                              each("other_lots").alias("i"), lot("lots").alias("j"))
     alike = ((different_samples("bits", "to_bits") <= MOST_DIFFERENT)
              & (different_samples("more", "to_more", MORE_SAMPLES) <= MOST_DIFFERENT_OF_MORE))
-    return (others.join(everyone, [*band, "i", "j"]).where("root <> to_root and (in_largest or doc_id < to)").where(alike)
-            .select(F.least("doc_id", "to").alias("a"), F.greatest("doc_id", "to").alias("b")).distinct())
+    return (others.join(everyone, [*band, "i", "j"]).where("root <> to_root and (in_largest or row < to)").where(alike)
+            .select(F.least("row", "to").alias("a"), F.greatest("row", "to").alias("b")).distinct())
 
 
 def find_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", at_least: float = SIMILARITY) -> DataFrame:
     """The class of near-duplicates that each document belongs to.
 
-    Returns, per row: ``doc_id``, ``class_id`` (smallest key in the class),
-    ``class_size`` and ``kept`` (true for one row a class).  Two texts are
-    linked when their weighted similarity is ``at_least``, and classes are what
-    links connect.  Null counts as empty.  Keys are numbers; rows with the same key are one document.
+    Returns, per row: ``doc_id``, ``class_id`` (smallest key in the class, null
+    if it has none), ``class_size`` and ``kept`` (true for one row a class, one
+    with the smallest key).  Two texts are linked when their weighted similarity
+    is ``at_least``, and classes are what links connect.  A null text counts as
+    empty.  Keys are numbers; each row is a document of its own, also where keys are null or repeated.
     """
+    rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
+    return _classes(materialize(rows.withColumn("row", F.monotonically_increasing_id()), "rows"), at_least).drop("row")
+
+
+def _classes(docs: DataFrame, at_least: float) -> DataFrame:
+    """What ``find_near_copies`` returns, with ``row``, for stored rows ``row, doc_id, text``."""
     spark = docs.sparkSession
     ship_package(spark)
-    docs = docs.select(F.col(key).cast("long").alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
     weights = spark.sparkContext.broadcast(rarity(docs, "text"))
     sketches = materialize(sketch(docs, weights, "text"), "sketches")
     # Of texts with the same words, one stands for all from here on.
-    first = materialize(sketches.groupBy("same").agg(F.min(F.struct("doc_id", "bands", "bits")).alias("first"))
-                        .select("same", F.col("first.doc_id").alias("doc_id"), "first.bands", "first.bits"), "first-of-same")
-    bands = first.select("doc_id", "bits", F.posexplode("bands").alias("band", "value"))
+    first = materialize(sketches.groupBy("same").agg(F.min(F.struct("row", "bands", "bits")).alias("first"))
+                        .select("same", F.col("first.row").alias("row"), "first.bands", "first.bits"), "first-of-same")
+    bands = first.select("row", "bits", F.posexplode("bands").alias("band", "value"))
     shared = bands.groupBy("band", "value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = (bands.join(shared, ["band", "value"]).groupBy("doc_id")
+    members = (bands.join(shared, ["band", "value"]).groupBy("row")
                .agg(F.first("bits").alias("bits"), F.sum("n").alias("met"), F.collect_list(F.struct("band", "value")).alias("places"))
-               .select("doc_id", "bits", "met", F.inline("places")))
+               .select("row", "bits", "met", F.inline("places")))
     members = materialize(members, "band-members")
-    texts = materialize(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "band-texts")
+    texts = materialize(docs.select("row", "text").join(members.select("row").distinct(), "row", "left_semi"), "band-texts")
 
     classes = spark.createDataFrame([], "node long, root long")
     compared = None
     for turn, leaders in enumerate((*LEADERS, None)):
         places = members.where(F.col("band") < (FIRST_BANDS if turn == 0 else BANDS))
-        standing = places.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+        standing = places.join(classes.withColumnRenamed("node", "row"), "row", "left").withColumn("root", F.coalesce("root", "row"))
         mixed = standing.groupBy("band", "value").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a <> b")
         split = standing.join(mixed.select("band", "value"), ["band", "value"])
         if leaders:
             pairs = pairs_with_leaders(split, leaders)
         else:
             split = materialize(split, "split-bands")
-            more = more_bits(texts.join(split.select("doc_id").distinct(), "doc_id", "left_semi"), weights, "text")
-            pairs = pairs_between_classes(split.join(materialize(more, "more-bits"), "doc_id"))
+            more = more_bits(texts.join(split.select("row").distinct(), "row", "left_semi"), weights, "text")
+            pairs = pairs_between_classes(split.join(materialize(more, "more-bits"), "row"))
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
         pairs = materialize(pairs, "pairs")
-        sides = (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-                 .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"))
+        sides = (pairs.join(texts.select(F.col("row").alias("a"), F.col("text").alias("text_a")), "a")
+                 .join(texts.select(F.col("row").alias("b"), F.col("text").alias("text_b")), "b"))
         found = materialize(similarity(sides, weights, "text_a", "text_b").where(F.col("similarity") >= at_least).select("a", "b"), "similar")
         classes = connected_classes(classes.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(found))
         compared = pairs if compared is None else compared.unionByName(pairs)
 
-    rooted = (first.select("same", "doc_id").join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-              .select("same", F.coalesce("root", "doc_id").alias("class_id")))
-    placed = sketches.select("doc_id", "same").join(rooted, "same").select("doc_id", "class_id")
-    sizes = placed.groupBy("class_id").agg(F.count(F.lit(1)).alias("class_size"))
-    return placed.join(sizes, "class_id").select("doc_id", "class_id", "class_size", (F.col("doc_id") == F.col("class_id")).alias("kept"))
+    rooted = (first.select("same", "row").join(classes.withColumnRenamed("node", "row"), "row", "left")
+              .select("same", F.coalesce("root", "row").alias("root")))
+    placed = sketches.select("row", "doc_id", "same").join(rooted, "same").select("row", "doc_id", "root")
+    sizes = (placed.groupBy("root").agg(F.count(F.lit(1)).alias("class_size"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("least"))
+             .select("root", "class_size", F.col("least.doc_id").alias("class_id"), F.col("least.row").alias("least")))
+    return placed.join(sizes, "root").select("row", "doc_id", "class_id", "class_size", (F.col("row") == F.col("least")).alias("kept"))
 
 
 def drop_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one document of each class of near-duplicates: the one with the smallest key."""
-    kept = find_near_copies(docs, key, text).where("kept").select(F.col("doc_id").alias("_kept"))
-    return docs.join(kept, F.col(key) == F.col("_kept"), "left_semi")
+    """``docs`` with one document of each class of near-duplicates: one with the smallest key."""
+    stored = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    rows = stored.select(F.col("_row").alias("row"), F.col(key).cast("long").alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
+    kept = _classes(rows, SIMILARITY).where("kept").select(F.col("row").alias("_row"))
+    return stored.join(kept, "_row", "left_semi").drop("_row")

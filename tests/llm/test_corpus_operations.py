@@ -152,6 +152,16 @@ def test_near_copies_in_a_family_of_templated_texts_equal_brute_force(spark):
     assert {r.doc_id: r.class_id for r in near_dedup.find_near_copies(table).collect()} == dict(enumerate(root))
 
 
+def test_null_and_repeated_keys_lose_no_text(spark):
+    words = [" ".join(VOCABULARY[i:i + 60]) for i in range(0, 600, 100)]
+    rows = [(None, words[0]), (4, words[0]), (5, words[0]), (None, words[1]), (7, words[2]), (7, words[3]), (6, words[3] + " more"), (None, words[4])]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = near_dedup.drop_near_copies(table).collect()
+    assert sorted((r.text, r.doc_id or 0) for r in kept) == sorted([(words[0], 4), (words[1], 0), (words[2], 7), (words[3] + " more", 6), (words[4], 0)])
+    found = near_dedup.find_near_copies(table).collect()
+    assert len(found) == len(rows) and sum(r.kept for r in found) == 5 and {r.class_id for r in found if r.doc_id == 5} == {4}
+
+
 def test_samples_agree_as_often_as_sets_are_similar():
     left, right = (pa.array([" ".join(VOCABULARY[a:a + 1000])]) for a in (0, 200))
     draws = []

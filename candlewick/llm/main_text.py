@@ -29,9 +29,12 @@ NAMES = re.compile(r"""\b(?:class|id|role|itemprop|aria-label)\s*=\s*(?:"([^"]*)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
-#: Elements whose content is never text of the page, and those whose content is not markup.
-HIDDEN = frozenset("head title script style noscript template iframe object svg math canvas audio video select textarea button datalist".split())
-RAW = frozenset("script style textarea title iframe noscript template svg".split())
+#: Elements whose content is never text of the page: those whose content is not markup, and the others.
+RAW = frozenset("script style textarea title iframe".split())
+HIDDEN = frozenset("noscript template object svg math canvas audio video select button datalist".split())
+#: Comments, whole raw elements, and the tags of hidden elements.
+HIDDEN_TAG = re.compile(rf"<!--.*?(?:-->|\Z)|<({'|'.join(sorted(RAW))})(?=[\s/>]).*?(?:</\1\s*>|\Z)|"
+                        rf"<(/?)({'|'.join(sorted(HIDDEN))})(?=[\s/>])((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
 #: A start tag of the key ends open elements of the value.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 #: Names in class, id and role attributes that mark boilerplate or the article.
@@ -73,12 +76,35 @@ def _mark(tag: str, attributes: str, inside: str) -> str:
     return "marked article" if inside == "start" and ARTICLE.search(names) else inside
 
 
+def _hidden_ends(page: str) -> dict[int, int]:
+    """Where each hidden element that has an end tag starts and ends; markup may leave the end tag out."""
+    ends: dict[int, int] = {}
+    opened: dict[str, list[int]] = {}
+    for m in HIDDEN_TAG.finditer(page):
+        _, closing, tag, attributes = m.groups()
+        if tag is None:
+            continue
+        starts = opened.setdefault(tag.lower(), [])
+        if not closing:
+            if not _is_empty(tag.lower(), attributes):
+                starts.append(m.start())
+        elif starts:
+            ends[starts.pop()] = m.end()
+    return ends
+
+
+def _is_empty(tag: str, attributes: str) -> bool:
+    """Whether a start tag is a whole element; only drawings and formulas can close themselves."""
+    return tag in ("svg", "math") and attributes.endswith("/")
+
+
 def read_blocks(page: str) -> list[Block]:
     """The visible text blocks of a page in order; broken markup is read as far as it goes."""
     blocks: list[Block] = []
     stack: list[tuple[str, int, str]] = [("", 0, "start")]
     words: list[str] = []
     linked = link_depth = number = at = 0
+    hidden_ends: dict[int, int] | None = None
 
     def close_block() -> None:
         nonlocal linked
@@ -114,12 +140,16 @@ def read_blocks(page: str) -> list[Block]:
             if depth and not (tag in INLINE and any(t not in INLINE for t, _, _ in stack[depth + 1:])):
                 link_depth -= sum(t == "a" for t, _, _ in stack[depth:])
                 del stack[depth:]
+        elif tag == "head":
+            # All that a head may hold is hidden or void, so anything else belongs to the body, whose tag is optional.
+            close_block()
+        elif tag in RAW:
+            end = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
+            at = len(page) if end is None else end.end()
         elif tag in HIDDEN:
-            if tag in RAW:
-                end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
-            else:
-                end = re.compile(rf"</{re.escape(tag)}\s*>|<body\b" if tag == "head" else rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
-            at = len(page) if end is None else end.start() if end[0][1] != "/" else end.end()
+            if hidden_ends is None:
+                hidden_ends = _hidden_ends(page)
+            at = hidden_ends.get(m.start(), at)
         else:
             if tag not in INLINE:
                 close_block()

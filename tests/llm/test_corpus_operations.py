@@ -96,6 +96,16 @@ def test_main_text_leaves_boilerplate_out(spark):
     assert out[1] == "Title\n\nFirst & long paragraph.\n\nSecond one." and out[2] == out[3] == ""
 
 
+@pytest.mark.parametrize("markup", [
+    "<body>{}<svg width='5'/>{}", "<body>{}<math/>{}<math><mi>x</mi></math>", "<head><title>Name</title><meta charset=utf-8>{}{}",
+    "<body>{}<button>{}", "<body>{}<select>{}", "<body>{}<button>{}<button>Send</button>", "<body>{}<svg><svg></svg>y</svg>{}",
+    "<head><script>'<button>'</script></head><body>{}{}<button>Send</button>"])
+def test_page_text_goes_on_after_hidden_elements(markup):
+    first, second = "The first paragraph has a few words.", "The second one is read as well."
+    page = markup.format(f"<p>{first}</p>", f"<p>{second}</p>")
+    assert main_text.main_text(f"<html>{page}") == f"{first}\n\n{second}"
+
+
 def test_word_pair_model_equals_direct_counts(spark, docs):
     model = ngram_model.fit(docs)
     tokens = {r[0]: re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda m: m[0].lower(), r[1] or "")) + ["</s>"] for r in ROWS}

@@ -1,11 +1,11 @@
-"""Language model scores from interpolated modified Kneser-Ney word pairs.
+"""Language model scores from interpolated modified Kneser-Ney word n-grams.
 
 Counting runs over the whole training corpus.  Tasks count the hashes of
-their word pairs, and a shuffle by hash range merges them into sorted arrays,
-one file a range, in the shared folder.  A second pass derives each word's
-continuation count and each context's discount mass from those files.  To
-score texts, workers map the files into memory and search them, so no worker
-holds the model and no text moves.
+their longest n-grams, and a shuffle by hash range merges them into sorted
+arrays, one file a range, in the shared folder.  One more pass for each
+shorter length derives continuation counts and each context's discount mass
+from the files of the length above.  To score texts, workers map the files
+into memory and search them, so no worker holds the model and no text moves.
 """
 
 from __future__ import annotations
@@ -25,19 +25,20 @@ from candlewick.session import materialize, new_work_dir, ship_package
 
 #: Stand for the beginning of a text (a context only) and its end (a token).
 BEGIN, END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
-#: Bytes of training text whose pairs go to one file, and pairs a task counts at a time.
-FILE_BYTES, PAIRS_AT_ONCE = 32 << 20, 4_000_000
-#: What the word files hold: occurrences, distinct words before, occurrences as context, discount mass after it.
-WORD_COLUMNS = {"count": np.int64, "before": np.int64, "context": np.int64, "mass": np.float64}
+#: Words in the longest n-gram.
+ORDER = 3
+#: Bytes of training text whose n-grams go to one file, and n-grams a task counts at a time.
+FILE_BYTES, GRAMS_AT_ONCE = 16 << 20, 4_000_000
+#: What files of shorter n-grams hold: occurrences, distinct words before, total of counts after it as context, discount mass after it.
+SHORTER_COLUMNS = {"count": np.int64, "before": np.int64, "context": np.int64, "mass": np.float64}
 
 
 class Model(NamedTuple):
-    """Where the arrays are, in how many files, and the totals that scoring needs."""
+    """Where the arrays are, in how many files, and what scoring needs besides; one entry of ``discounts`` a length, from single words up."""
 
     folder: str
     files: int
-    discounts: tuple[float, float, float]
-    lower_discounts: tuple[float, float, float]
+    discounts: tuple[tuple[float, float, float], ...]
     tokens: int
     vocabulary: int
     pairs: int
@@ -68,6 +69,20 @@ def pair_of(before: np.ndarray, token: np.ndarray) -> np.ndarray:
     return mix(before * np.uint64(0x9E3779B97F4A7C15) + token)
 
 
+def grams_of(texts: pa.Array, order: int) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
+    """Per length from 1 to ``order`` and token: the n-gram that ends there; per length from 2 its context; and the texts' offsets."""
+    token, context, at = tokens_of(texts)
+    grams, contexts, start = [token], [], np.array([BEGIN])
+    for _ in range(1, order):
+        contexts.append(context)
+        grams.append(pair_of(context, token))
+        start = pair_of(start, np.array([BEGIN]))
+        context = np.empty_like(token)
+        context[1:] = grams[-1][:-1]
+        context[at[:-1]] = start
+    return grams, contexts, at
+
+
 def discounts_from(counts: list[int]) -> tuple[float, float, float]:
     """Discounts for counts of one, two and more, from how many entries have counts 1 to 4."""
     one, two, three, four = counts
@@ -83,10 +98,12 @@ def discount(counts: np.ndarray, by: tuple[float, float, float]) -> np.ndarray:
 
 
 def _write(folder: str, name: str, file: int, columns: dict[str, np.ndarray]) -> None:
-    """One file a column.  A task run again writes the same bytes."""
+    """One file a column, whole numbers in the fewest bytes that hold them.  A task run again writes the same bytes."""
     store, base = open_folder(folder)
     store.create_dir(base, recursive=True)
     for column, values in columns.items():
+        if column != "hash" and values.dtype.kind in "iu":
+            values = values.astype(np.min_scalar_type(values.max(initial=0)))
         with store.open_output_stream(f"{base}/{name}-{file:06d}.{column}") as out:
             out.write(np.ascontiguousarray(values))
 
@@ -99,6 +116,8 @@ def _column(folder: str, name: str, file: int, column: str, kind: type) -> np.nd
     size = store.get_file_info(path).size
     if not size or size < 0:
         return np.zeros(0, kind)
+    if column != "hash" and np.dtype(kind).kind in "iu":
+        kind = np.dtype(f"u{size * 8 // store.get_file_info(f'{base}/{name}-{file:06d}.hash').size}")
     if store.type_name == "local":
         return np.memmap(path, kind, "r")
     with store.open_input_file(path) as f:
@@ -142,13 +161,15 @@ def _unpacked(table: pa.Table, column: str, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(x.as_py() for x in table[column]), kind)
 
 
-def fit(docs: DataFrame, text: str = "text") -> Model:
-    """Count a model over all texts of ``docs``; null counts as empty.
+def fit(docs: DataFrame, text: str = "text", order: int = ORDER) -> Model:
+    """Count a model of n-grams of up to ``order`` words (two or more) over all texts of ``docs``; null counts as empty.
 
     Words are separated by white space and A-Z count as a-z; each text ends
-    with an end token.  The model's size follows the number of distinct word
-    pairs; the files lie in a new folder under the shared folder.
+    with an end token.  The model's size follows the number of distinct
+    n-grams; the files lie in a new folder under the shared folder.
     """
+    if order < 2:
+        raise ValueError("order must be 2 or more")
     spark = docs.sparkSession
     ship_package(spark)
     folder = new_work_dir(spark, "ngram-model")
@@ -156,13 +177,12 @@ def fit(docs: DataFrame, text: str = "text") -> Model:
     volume = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     files = max(1, -(-volume // FILE_BYTES))
 
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_longest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in (part for whole in batches for part in slices(whole, 0)):
-            token, before, _ = tokens_of(batch.column(0))
-            held.append(pair_of(before, token))
-            size += len(token)
-            if size >= PAIRS_AT_ONCE:
+            held.append(grams_of(batch.column(0), order)[0][-1])
+            size += len(held[-1])
+            if size >= GRAMS_AT_ONCE:
                 yield counted(held)
                 held, size = [], 0
         if held:
@@ -172,64 +192,87 @@ def fit(docs: DataFrame, text: str = "text") -> Model:
         keys, n = np.unique(np.concatenate(held), return_counts=True)
         return _packed(keys, files, n=n.astype(np.uint32))
 
-    def merge_pairs(key: tuple, table: pa.Table) -> pa.Table:
+    def merge_longest(key: tuple, table: pa.Table) -> pa.Table:
         keys, n = _sums(_unpacked(table, "keys", np.uint64), _unpacked(table, "n", np.uint32).astype(np.int64))
-        _write(folder, "pairs", key[0].as_py(), {"hash": keys, "count": n.astype(np.uint32)})
+        _write(folder, f"grams{order}", key[0].as_py(), {"hash": keys, "count": n.astype(np.uint32)})
         seen = np.bincount(np.minimum(n, 5), minlength=6)
-        return pa.table({"pairs": [len(keys)], **{f"n{i}": [seen[i]] for i in range(1, 5)}})
-
-    counts = materialize(docs.mapInArrow(count_pairs, "file long, keys binary, n binary").groupBy("file")
-                         .applyInArrow(merge_pairs, "pairs long, n1 long, n2 long, n3 long, n4 long"), "pair-files")
-    pairs, *seen = counts.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in counts.columns)).first()
-    discounts = discounts_from(seen)
-
-    def word_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Each occurrence of a pair adds one part of its count, so a whole pair adds one.
-        for batch in (part for whole in batches for part in slices(whole, 0, 4 * FILE_BYTES // 8)):
-            token, before, _ = tokens_of(batch.column(0))
-            n = look_up(folder, "pairs", files, pair_of(before, token), {"count": np.uint32})["count"].astype(np.int64)
-            keys, count, ahead = _sums(token, np.ones(len(n), np.int64), 1 / n)
-            yield _packed(keys, files, count=count, before=ahead, context=count * 0, mass=ahead * 0)
-            keys, context, mass = _sums(before, np.ones(len(n), np.int64), discount(n, discounts) / n)
-            yield _packed(keys, files, count=context * 0, before=mass * 0, context=context, mass=mass)
-
-    def merge_words(key: tuple, table: pa.Table) -> pa.Table:
-        kinds = WORD_COLUMNS | {"before": np.float64}
-        keys, *sums = _sums(_unpacked(table, "keys", np.uint64), *(_unpacked(table, c, k) for c, k in kinds.items()))
-        columns = dict(zip(WORD_COLUMNS, sums))
-        columns["before"] = np.rint(columns["before"]).astype(np.int64)
-        _write(folder, "words", key[0].as_py(), {"hash": keys, **columns})
+        return pa.table({f"n{i}": [seen[i]] for i in range(1, 5)})
+
+    counts = materialize(docs.mapInArrow(count_longest, "file long, keys binary, n binary").groupBy("file")
+                         .applyInArrow(merge_longest, "n1 long, n2 long, n3 long, n4 long"), "gram-files")
+    discounts = [discounts_from(list(counts.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in counts.columns)).first()))]
+    for length in range(order - 1, 0, -1):
+        tokens, vocabulary, pairs, *seen = _count_shorter(docs, folder, files, length, order, discounts[0])
+        discounts.insert(0, discounts_from(seen))
+    lower = discounts[0]
+    held_back = lower[0] * seen[0] + lower[1] * seen[1] + lower[2] * (vocabulary - seen[0] - seen[1])
+    return Model(folder, files, tuple(discounts), tokens, vocabulary, pairs, held_back)
+
+
+def _count_shorter(docs: DataFrame, folder: str, files: int, length: int, order: int, above: tuple[float, float, float]) -> tuple[int, ...]:
+    """Write the files of n-grams of ``length`` words from those one word longer, whose discounts are ``above``.
+
+    Returns tokens, distinct n-grams, the total of their distinct words before, and how many have 1 to 4 of these.
+    """
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Each occurrence of a longer n-gram adds one part of its count, so a whole n-gram adds one.
+        for batch in (part for whole in batches for part in slices(whole, 0, FILE_BYTES)):
+            grams, contexts, at = grams_of(batch.column(0), length + 1)
+            n, weight = _counts(folder, files, length + 1, order, grams[length])
+            ahead = 1 / n
+            if length > 1:
+                # Nothing stands before the beginning of a text, so n-grams that reach it keep their plain count.
+                place = np.arange(len(n)) - np.repeat(at[:-1], np.diff(at))
+                ahead = np.where(place < length - 1, 1.0, ahead)
+            # The contexts are n-grams of the same length, mostly the same ones, so both go under one key.
+            none = np.zeros(len(n))
+            keys, count, before, context, mass = _sums(
+                np.concatenate([grams[length - 1], contexts[length - 1]]), np.concatenate([none + 1, none]).astype(np.int64),
+                np.concatenate([ahead, none]), np.concatenate([none, weight / n]), np.concatenate([none, discount(weight, above) / n]))
+            yield _packed(keys, files, count=count, before=before, context=context, mass=mass)
+
+    def merge(key: tuple, table: pa.Table) -> pa.Table:
+        kinds = SHORTER_COLUMNS | {"before": np.float64, "context": np.float64}
+        keys, *found = _sums(_unpacked(table, "keys", np.uint64), *(_unpacked(table, c, k) for c, k in kinds.items()))
+        columns = dict(zip(SHORTER_COLUMNS, found))
+        for c in ("before", "context"):
+            columns[c] = np.rint(columns[c]).astype(np.int64)
+        _write(folder, f"grams{length}", key[0].as_py(), {"hash": keys, **columns})
         seen = np.bincount(np.minimum(columns["before"], 5), minlength=6)
-        return pa.table({"tokens": [columns["count"].sum()], "vocabulary": [np.count_nonzero(columns["count"])],
+        return pa.table({"tokens": [columns["count"].sum()], "grams": [np.count_nonzero(columns["count"])], "before": [columns["before"].sum()],
                          **{f"n{i}": [seen[i]] for i in range(1, 5)}})
 
-    words = materialize(docs.mapInArrow(word_sums, "file long, keys binary, count binary, before binary, context binary, mass binary")
-                        .groupBy("file").applyInArrow(merge_words, "tokens long, vocabulary long, n1 long, n2 long, n3 long, n4 long"),
-                        "word-files")
-    tokens, vocabulary, *seen = words.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in words.columns)).first()
-    lower = discounts_from(seen)
-    held_back = lower[0] * seen[0] + lower[1] * seen[1] + lower[2] * (vocabulary - seen[0] - seen[1])
-    return Model(folder, files, discounts, lower, tokens, vocabulary, pairs, held_back)
+    found = materialize(docs.mapInArrow(sums, "file long, keys binary, count binary, before binary, context binary, mass binary").groupBy("file")
+                        .applyInArrow(merge, "tokens long, grams long, before long, n1 long, n2 long, n3 long, n4 long"), "gram-files")
+    return tuple(found.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in found.columns)).first())
+
+
+def _counts(folder: str, files: int, length: int, order: int, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Occurrences of n-grams of ``length`` words, and the counts that their probabilities rest on."""
+    if length == order:
+        n = look_up(folder, f"grams{length}", files, grams, {"count": np.uint32})["count"].astype(np.int64)
+        return n, n
+    found = look_up(folder, f"grams{length}", files, grams, {"count": np.int64, "before": np.int64})
+    return found["count"], found["before"]
 
 
 def token_scores(model: Model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Probability of each token after the one before it, its training count, and the texts' offsets."""
-    token, before, at = tokens_of(texts)
-    distinct, place = np.unique(np.concatenate([token, before]), return_inverse=True)
-    stored = look_up(model.folder, "words", model.files, distinct, WORD_COLUMNS)
-    ahead, context = place[:len(token)], place[len(token):]
+    """Probability of each token after the words before it, its training count, and the texts' offsets."""
+    order = len(model.discounts)
+    grams, contexts, at = grams_of(texts, order)
+    count, before = _counts(model.folder, model.files, 1, order, grams[0])
     unseen = 1 / (model.vocabulary + 1)
     if model.pairs:
-        kept = stored["before"] - discount(stored["before"], model.lower_discounts)
-        lower = (kept + model.lower_mass * unseen) / model.pairs
+        probability = (before - discount(before, model.discounts[0]) + model.lower_mass * unseen) / model.pairs
     else:
-        lower = np.full(len(distinct), unseen)
-    n = look_up(model.folder, "pairs", model.files, pair_of(before, token), {"count": np.uint32})["count"].astype(np.int64)
-    total = stored["context"][context]
-    known = total > 0
-    probability = lower[ahead]
-    probability[known] = ((n - discount(n, model.discounts))[known] + stored["mass"][context][known] * probability[known]) / total[known]
-    return probability, stored["count"][ahead], at
+        probability = np.full(len(before), unseen)
+    for length in range(2, order + 1):
+        _, n = _counts(model.folder, model.files, length, order, grams[length - 1])
+        stored = look_up(model.folder, f"grams{length - 1}", model.files, contexts[length - 2], {"context": np.int64, "mass": np.float64})
+        known = stored["context"] > 0
+        probability[known] = ((n - discount(n, model.discounts[length - 1]) + stored["mass"] * probability)[known]) / stored["context"][known]
+    return probability, count, at
 
 
 def score_texts(docs: DataFrame, model: Model, text: str = "text", scores: str = "scores") -> DataFrame:

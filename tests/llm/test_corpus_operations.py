@@ -107,7 +107,7 @@ def test_page_text_goes_on_after_hidden_elements(markup):
 
 
 def test_word_pair_model_equals_direct_counts(spark, docs):
-    model = ngram_model.fit(docs)
+    model = ngram_model.fit(docs, order=2)
     tokens = {r[0]: re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda m: m[0].lower(), r[1] or "")) + ["</s>"] for r in ROWS}
     texts = [tokens[r[0]] for r in ROWS]
     count, pairs = Counter(w for t in texts for w in t), Counter(p for t in texts for p in zip(["<s>", *t], t))
@@ -116,12 +116,12 @@ def test_word_pair_model_equals_direct_counts(spark, docs):
     context, mass = Counter(), Counter()
     for (a, _), c in pairs.items():
         context[a] += c
-        mass[a] += model.discounts[min(c, 3) - 1]
+        mass[a] += model.discounts[1][min(c, 3) - 1]
 
     def probability(a, b):
         cut = lambda c, by: by[min(c, 3) - 1] if c else 0
-        lower = (before[b] - cut(before[b], model.lower_discounts) + model.lower_mass / (v + 1)) / len(pairs)
-        return (pairs[a, b] - cut(pairs[a, b], model.discounts) + mass[a] * lower) / context[a] if context[a] else lower
+        lower = (before[b] - cut(before[b], model.discounts[0]) + model.lower_mass / (v + 1)) / len(pairs)
+        return (pairs[a, b] - cut(pairs[a, b], model.discounts[1]) + mass[a] * lower) / context[a] if context[a] else lower
 
     assert sum(probability("the", b) for b in [*count, "<unknown>"]) == pytest.approx(1)
     for r in ngram_model.score_texts(docs, model).collect():
@@ -130,6 +130,31 @@ def test_word_pair_model_equals_direct_counts(spark, docs):
         assert r.scores.base_score == pytest.approx(sum(math.log10((count[b] + 1) / (n + v + 1)) for b in t))
 
 
+def test_longer_contexts_equal_direct_counts(spark):
+    texts = ["a b c a b d", "b c a b c", "e b c d", "a b c a", "c"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = ngram_model.fit(rows)
+    padded = [["<s>", "<s>", *t.split(), "</s>"] for t in texts]
+    plain = {k: Counter(tuple(p[i - k + 1:i + 1]) for p in padded for i in range(2, len(p))) for k in (1, 2, 3)}
+    counts = {3: plain[3]} | {k: Counter(g[1:] for g in plain[k + 1]) for k in (2, 1)}
+    counts[2].update({g: plain[2][g] - counts[2][g] for g in plain[2] if g[0] == "<s>"})
+    cut = lambda k, c: model.discounts[k - 1][min(c, 3) - 1] if c else 0
+
+    def probability(gram):
+        k = len(gram)
+        after = {g: c for g, c in counts[k].items() if g[:-1] == gram[:-1]}
+        lower = probability(gram[1:]) if k > 1 else 1 / (len(plain[1]) + 1)
+        if not after:
+            return lower
+        return (counts[k][gram] - cut(k, counts[k][gram]) + sum(cut(k, c) for c in after.values()) * lower) / sum(after.values())
+
+    assert sum(probability(("b", "c", w)) for w in [*"abcde", "</s>", "<unknown>"]) == pytest.approx(1)
+    unseen = spark.createDataFrame([(9, "d b c a z b c")], "doc_id long, text string")
+    for r in ngram_model.score_texts(rows.unionByName(unseen), model).collect():
+        p = ["<s>", "<s>", *r.text.split(), "</s>"]
+        assert r.scores.score == pytest.approx(sum(math.log10(probability(tuple(p[i - 2:i + 1]))) for i in range(2, len(p))))
+
+
 def test_top_k_equals_brute_force_with_ties(spark):
     rows = [(i, [float(RANDOM.randint(-2, 2)) / 64 for _ in range(6)]) for i in range(300)]
     odd = [(300, None), (301, [None] * 6), (302, [float("nan")] * 6), (303, [float("inf")] * 6)]

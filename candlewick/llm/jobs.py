@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm import (bpe, exact_dedup, importance, labelled, main_text, mixture, near_dedup, ngram_model, token_files,
-                            top_k, toxicity)
+from candlewick.llm import (bpe, clustering, divergence, exact_dedup, importance, labelled, main_text, mixture, near_dedup,
+                            ngram_model, passages, token_files, top_k, toxicity)
 from candlewick.session import new_work_dir
 from candlewick.sources.tables import read_table
 
@@ -98,3 +98,23 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its source's target and the words that the mix takes of it."""
     return mixture.words_taken(mixture.mix(read_table(spark, folder, "documents")))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector of 64 finite components: its cluster among 16, its distance, and figures of the cluster."""
+    vectors = top_k.integer_vectors(read_table(spark, folder, "embeddings"), "vec_id", "embedding", 64)
+    vectors = vectors.where((F.size("weights") == 64) & F.forall("weights", lambda x: F.abs(x) <= clustering.LARGEST))
+    found = clustering.cluster(vectors, clustering.hashed_start(vectors, 16))
+    return clustering.cluster_report(found).withColumnRenamed("id", "vec_id")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how many of its words are in passages that an earlier document has, and a digest of the others."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return passages.remove_repeated_passages(docs).select(
+        "doc_id", "passages.n_words", "passages.n_removed", F.sha2(F.col("passages.kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source of each language: the other sources by how differently they use words, and its most typical terms."""
+    return divergence.source_divergence(read_table(spark, folder, "documents"))

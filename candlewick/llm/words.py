@@ -44,10 +44,11 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 @lru_cache(maxsize=8)
-def _tables(separators: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Per byte: its value in the polynomial (A-Z as a-z), and whether it is in a word."""
+def _tables(separators: bytes, fold: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Per byte: its value in the polynomial (with ``fold``, A-Z as a-z), and whether it is in a word."""
     folded = np.arange(256, dtype=np.uint64)
-    folded[65:91] += np.uint64(32)
+    if fold:
+        folded[65:91] += np.uint64(32)
     in_word = np.ones(256, bool)
     in_word[list(separators)] = False
     return mix(folded + np.uint64(1)), in_word
@@ -66,16 +67,17 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def word_hashes(texts: pa.Array, separators: bytes = SPACES,
-                prefixes: tuple[int, ...] = ()) -> tuple[np.ndarray, ...]:
+                prefixes: tuple[int, ...] = (), fold: bool = True) -> tuple[np.ndarray, ...]:
     """Hashes of all words, the word offsets of the texts, then one array a prefix length.
 
-    ``offsets[i]:offsets[i + 1]`` are the words of text ``i``.  A prefix array
+    ``offsets[i]:offsets[i + 1]`` are the words of text ``i``.  With ``fold``,
+    words that differ in the case of A-Z have the same hash.  A prefix array
     holds the hash of each word's first so many bytes (the whole word where it
     is shorter).  Work proceeds in pieces of about ``CHUNK`` bytes cut between
     words, so temporary memory does not depend on the length of a text.
     """
     data, at = utf8(texts)
-    value, in_word = _tables(separators)
+    value, in_word = _tables(separators, fold)
     inside = in_word[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]

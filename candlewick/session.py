@@ -103,6 +103,19 @@ def materialize(df, name: str = "stage"):
     return spark.read.parquet(path)
 
 
+def store_by_key(df, key: str, name: str = "stage"):
+    """Like ``materialize``, as a table bucketed by ``key``: joins on it move only the other side.
+
+    The table's name stays in the session's catalog; its files are in the shared folder.
+    """
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = new_work_dir(spark, name)
+    table = path.rsplit("/", 1)[1].replace("-", "_")
+    df.repartition(parts, key).write.bucketBy(parts, key).option("path", path).mode("overwrite").saveAsTable(table)
+    return spark.table(table)
+
+
 _SHIPPED_CONF = "spark.candlewick.shipped"
 #: Rows vary from a few bytes to whole books, so their number does not bound what a Python worker holds.
 _BATCH_CONF, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20)

@@ -7,9 +7,10 @@ same sample with a probability equal to their weighted Jaccard similarity.
 Samples are joined into bands.  Documents that share a band are compared with
 leaders of that band, first by four bits of every sample and then, unless
 these rule a link out, by their exact weighted similarity; links form classes.
-That joins most copies.  Where a band still holds several classes, every pair
-of documents from different ones is then compared: by the bits of many more
-samples, and where these allow a link, by exact similarity.
+That joins most copies.  Where a band still holds several classes, its
+documents meet once more at their rarest runs of words.  Two texts can only be
+similar if they share one of these, so texts that have a template or a long
+passage in common, and nothing else, are never paired.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import lru_cache, reduce
 from hashlib import blake2b
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,22 +28,18 @@ from pyspark.sql import functions as F
 
 from candlewick.llm.rows import slices
 from candlewick.llm.words import SPACES_AND_PUNCTUATION, mix, ngram_hashes, word_hashes
-from candlewick.session import materialize, ship_package
+from candlewick.session import materialize, ship_package, store_by_key
 
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
 #: A pair at the similarity bound shares a band with probability 1 - (1 - 0.8**4)**12 = 0.998.
 BANDS, BAND_SAMPLES = 12, 4
-#: The first round looks at so many bands only: these join most copies, which then need no comparison in the others.
-FIRST_BANDS = 3
-#: Leaders a band in each round; after these rounds all pairs that are left are compared.
-LEADERS = (1, 1, 8)
+#: Bands whose members meet their leaders in the first round and in the second: few bands join most copies,
+#: which then need no comparison in the others.
+LED_BANDS = (3, BANDS)
 #: Samples in which two documents may differ and still have their texts compared.  Of pairs at the
 #: similarity bound, under 1 in 1,000 differ in more of the 48 samples.
 MOST_DIFFERENT = 19
-#: More samples of documents in bands that leaders leave with several classes, and in how many of them two
-#: may differ.  Of pairs at the similarity bound, under 1 in 10,000 differ in more.
-MORE_SAMPLES, MOST_DIFFERENT_OF_MORE = 512, 131
-#: Members of a band that one block of pairs takes from each side, so that a large band is spread over many tasks.
+#: Documents that one block of pairs takes from each side, so that a frequent run of words is spread over many tasks.
 BLOCK = 256
 #: Classes for document frequencies; a fixed number, so the table that workers get has a fixed size.
 FREQUENCY_BUCKETS = 1 << 20
@@ -68,12 +66,22 @@ def shingle_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return keys & np.uint64((1 << 44) - 1), count, edges
 
 
+class Rarity(NamedTuple):
+    """Per bucket of shingles: how many documents have one of them, and the damped inverse of that share."""
+
+    documents: np.ndarray
+    weights: np.ndarray
+
+    def weigh(self, shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        return counts * self.weights[_bucket(shingles)]
+
+
 def _bucket(shingles: np.ndarray) -> np.ndarray:
     return (shingles & np.uint64(FREQUENCY_BUCKETS - 1)).astype(np.int64)
 
 
-def rarity(docs: DataFrame, text: str) -> np.ndarray:
-    """The damped inverse document frequency of each bucket of shingles, counted over all documents."""
+def rarity(docs: DataFrame, text: str) -> Rarity:
+    """How rare each bucket of shingles is, counted over all documents."""
     parts = 64
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,7 +100,7 @@ def rarity(docs: DataFrame, text: str) -> np.ndarray:
              .applyInArrow(add, "part long, counts binary").toArrow().sort_by("part"))
     counts = np.frombuffer(b"".join(found["counts"].to_pylist()), np.int64) if len(found) else np.zeros(FREQUENCY_BUCKETS, np.int64)
     share = np.maximum(counts, 1) / max(1, docs.count())
-    return (1 + RARE_BONUS * np.clip(np.log(share) / np.log(RARE_SHARE), 0, 1)).astype(np.float32)
+    return Rarity(counts, (1 + RARE_BONUS * np.clip(np.log(share) / np.log(RARE_SHARE), 0, 1)).astype(np.float32))
 
 
 @lru_cache(maxsize=1)
@@ -136,10 +144,10 @@ def weighted_samples(shingles: np.ndarray, weights: np.ndarray, edges: np.ndarra
 
 def _bits(samples: np.ndarray) -> list[np.ndarray]:
     """Four bits of each sample: for 64 samples a number with the first bit of each, one with the second, and so on."""
-    mixed = np.zeros((len(samples), -(-samples.shape[1] // 64), 1, 64), np.uint64)
-    mixed.reshape(len(samples), -1)[:, :samples.shape[1]] = mix(samples)
-    planes = (mixed >> np.arange(4, dtype=np.uint64)[:, None] & np.uint64(1)) << np.arange(64, dtype=np.uint64)
-    return list(np.bitwise_or.reduce(planes, axis=3).reshape(len(samples), mixed.shape[1] * 4).view(np.int64))
+    low = np.zeros((len(samples), -(-samples.shape[1] // 64) * 64), np.uint8)
+    low[:, :samples.shape[1]] = mix(samples) & np.uint64(15)
+    planes = [np.packbits(low >> k & 1, axis=1).reshape(len(low), -1, 1, 8) for k in range(4)]
+    return list(np.concatenate(planes, axis=2).reshape(len(low), -1).view(np.int64))
 
 
 def sketch(docs: DataFrame, weights: Broadcast, text: str) -> DataFrame:
@@ -162,7 +170,7 @@ def sketch(docs: DataFrame, weights: Broadcast, text: str) -> DataFrame:
                     content = words[a:b].tobytes() if b > a else b"-" + (texts[i].as_py() or "").encode()
                     same.append(blake2b(content, digest_size=16).digest())
                 shingles, n, edges = shingle_counts(texts)
-                samples = weighted_samples(shingles, n * weights.value[_bucket(shingles)], edges, BANDS * BAND_SAMPLES)
+                samples = weighted_samples(shingles, weights.value.weigh(shingles, n), edges, BANDS * BAND_SAMPLES)
                 joined = np.zeros((len(samples), BANDS), np.uint64)
                 for k in range(BAND_SAMPLES):
                     joined = mix(joined * np.uint64(31) + samples[:, k::BAND_SAMPLES] + np.uint64(1))
@@ -175,27 +183,39 @@ def sketch(docs: DataFrame, weights: Broadcast, text: str) -> DataFrame:
     return docs.withColumn("sketch", sketched(F.col(text))).select("row", "doc_id", "sketch.*")
 
 
-def more_bits(docs: DataFrame, weights: Broadcast, text: str) -> DataFrame:
-    """Replace the text by ``more``: bits of samples beyond those that make the bands."""
+def rarest_shingles(docs: DataFrame, weights: Broadcast, text: str, at_least: float) -> DataFrame:
+    """Replace the text by ``rare``: a row for each of its rarest shingles, just over ``1 - at_least`` of its weight.
 
-    @F.arrow_udf("array<long>")
-    def sampled(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    Of two texts that are similar ``at_least``, less weight than that is not
+    shared, and both see shingles in the same order; so the first that they
+    share is in both lists.  ``rest`` is the weight from a shingle on, ``whole`` that of the text.
+    """
+
+    @F.arrow_udf("array<struct<value: long, rest: double, whole: double>>")
+    def chosen(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for whole in batches:
-            bits = []
+            ends, values, rest, total = [0], [np.zeros(0, np.int64)], [np.zeros(0)], [np.zeros(0)]
             for batch in slices(pa.record_batch([whole], ["text"]), 0):
                 shingles, n, edges = shingle_counts(batch.column(0))
-                bits += _bits(weighted_samples(shingles, n * weights.value[_bucket(shingles)], edges, MORE_SAMPLES, BANDS * BAND_SAMPLES))
-            yield pa.array(bits, pa.list_(pa.int64()))
+                weight, documents = weights.value.weigh(shingles, n), weights.value.documents[_bucket(shingles)]
+                for a, b in zip(edges[:-1], edges[1:]):
+                    order = np.lexsort((shingles[a:b], documents[a:b]))
+                    before = np.cumsum(np.append(0.0, weight[a:b][order]))
+                    # A little more than needed, so that rounding loses nothing.
+                    kept = np.searchsorted(before[:-1], (1 - at_least) * 1.0001 * before[-1], "right")
+                    ends.append(ends[-1] + kept)
+                    values.append(shingles[a:b][order[:kept]].astype(np.int64))
+                    rest.append(before[-1] - before[:kept])
+                    total.append(np.full(kept, before[-1]))
+            found = pa.StructArray.from_arrays([pa.array(np.concatenate(x)) for x in (values, rest, total)], ["value", "rest", "whole"])
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found)
 
-    return docs.withColumn("more", sampled(F.col(text))).drop(text)
+    return docs.withColumn("rare", chosen(F.col(text))).select("row", F.inline("rare"))
 
 
-def different_samples(a: str, b: str, samples: int = BANDS * BAND_SAMPLES) -> Column:
-    """In how many of their ``samples`` two columns of bits differ."""
-    total = F.lit(0)
-    for i in range(0, -(-samples // 64) * 4, 4):
-        total += F.bit_count(reduce(Column.bitwiseOR, (F.col(a)[k].bitwiseXOR(F.col(b)[k]) for k in range(i, i + 4))))
-    return total
+def different_samples(a: str, b: str) -> Column:
+    """In how many of their samples two columns of bits differ."""
+    return F.bit_count(reduce(Column.bitwiseOR, (F.col(a)[k].bitwiseXOR(F.col(b)[k]) for k in range(4))))
 
 
 def similarity(pairs: DataFrame, weights: Broadcast, a: str, b: str, name: str = "similarity") -> DataFrame:
@@ -207,7 +227,7 @@ def similarity(pairs: DataFrame, weights: Broadcast, a: str, b: str, name: str =
             out = []
             for batch in slices(pa.record_batch([left, right], ["a", "b"]), 0, 1 << 20):
                 (x, n, at), (y, m, to) = (shingle_counts(c) for c in batch.columns)
-                u, v = n * weights.value[_bucket(x)], m * weights.value[_bucket(y)]
+                u, v = weights.value.weigh(x, n), weights.value.weigh(y, m)
                 for i in range(batch.num_rows):
                     p, q = slice(at[i], at[i + 1]), slice(to[i], to[i + 1])
                     _, j, k = np.intersect1d(x[p], y[q], assume_unique=True, return_indices=True)
@@ -246,41 +266,43 @@ def _hang_on_roots(edges: DataFrame) -> bool:
     return wrong.count() == 0
 
 
-def pairs_with_leaders(split: DataFrame, leaders: int) -> DataFrame:
-    """Each member of a band with the band's leaders of other classes: ``a, b``.
+def pairs_with_leaders(split: DataFrame) -> DataFrame:
+    """Each member of a band with the band's leader, if that is of another class: ``a, b``.
 
     The original of many edited copies meets most of them, so documents in full bands lead.
     """
-    lots = F.pmod(F.xxhash64("row"), F.lit(leaders))
-    chosen = (split.groupBy("band", "value", lots).agg(F.min(F.struct(-F.col("met"), "row", "root", "bits")).alias("l"))
+    chosen = (split.groupBy("band", "value").agg(F.min(F.struct(-F.col("met"), "row", "root", "bits")).alias("l"))
               .select("band", "value", F.col("l.row").alias("leader"), F.col("l.root").alias("leader_root"), F.col("l.bits").alias("leader_bits")))
     return (split.join(chosen, ["band", "value"]).where("root <> leader_root")
             .where(different_samples("bits", "leader_bits") <= MOST_DIFFERENT)
             .select(F.least("row", "leader").alias("a"), F.greatest("row", "leader").alias("b")).distinct())
 
 
-def pairs_between_classes(split: DataFrame) -> DataFrame:
-    """All pairs ``a, b`` that share a band, are of different classes and may be similar by their samples.
+def pairs_between_classes(places: DataFrame, at_least: float) -> DataFrame:
+    """All pairs ``a, b`` of different classes that share a rare shingle and may be similar ``at_least``.
 
-    One of the two is outside the band's largest class, so pairs within that
-    class are never formed.  Blocks of both sides spread a band's pairs over tasks.
+    What comes before the first shingle that two texts share is not shared, so
+    the weight from there on bounds their similarity.  Documents with a common
+    template and parts of their own fall below that bound, whatever they share.
+    One of a pair is outside the shingle's largest class, so pairs within that
+    class are never formed.  Blocks of both sides spread the pairs of a frequent shingle over tasks.
     """
-    band = ["band", "value"]
-    sizes = (split.groupBy(*band, "root").agg(F.count(F.lit(1)).alias("n")).groupBy(*band)
+    sizes = (places.groupBy("value", "root").agg(F.count(F.lit(1)).alias("n")).groupBy("value")
              .agg(F.max(F.struct("n", "root")).alias("largest"), F.sum("n").alias("n"))
-             .select(*band, F.col("largest.root").alias("largest"), F.ceil(F.col("n") / BLOCK).alias("lots"),
-                     F.ceil((F.col("n") - F.col("largest.n")) / BLOCK).alias("other_lots")))
-    placed = split.join(sizes, band)
+             .select("value", F.col("largest.root").alias("largest"), F.ceil(F.col("n") / BLOCK).alias("lots"),
+                     F.ceil((F.col("n") - F.col("largest.n")) / BLOCK).alias("other_lots")).where("other_lots > 0"))
+    placed = places.join(sizes, "value")
     lot = lambda lots: F.pmod(F.xxhash64("row"), F.col(lots))
     each = lambda lots: F.explode(F.sequence(F.lit(0).cast("long"), F.col(lots) - 1))
-    others = placed.where("root <> largest").select(*band, "row", "root", "bits", "more", lot("other_lots").alias("i"), each("lots").alias("j"))
-    everyone = placed.select(*band, F.col("row").alias("to"), F.col("root").alias("to_root"), F.col("bits").alias("to_bits"),
-                             F.col("more").alias("to_more"), (F.col("root") == F.col("largest")).alias("in_largest"),
+    about = ["row", "root", "bits", "rest", "whole"]
+    others = placed.where("root <> largest").select("value", *about, lot("other_lots").alias("i"), each("lots").alias("j"))
+    everyone = placed.select("value", *(F.col(c).alias(f"to_{c}") for c in about), (F.col("root") == F.col("largest")).alias("in_largest"),
                              each("other_lots").alias("i"), lot("lots").alias("j"))
-    alike = ((different_samples("bits", "to_bits") <= MOST_DIFFERENT)
-             & (different_samples("more", "to_more", MORE_SAMPLES) <= MOST_DIFFERENT_OF_MORE))
-    return (others.join(everyone, [*band, "i", "j"]).where("root <> to_root and (in_largest or row < to)").where(alike)
-            .select(F.least("row", "to").alias("a"), F.greatest("row", "to").alias("b")).distinct())
+    shared = F.least("rest", "to_rest")
+    return (others.join(everyone, ["value", "i", "j"]).where("root <> to_root and (in_largest or row < to_row)")
+            .where(shared >= (F.col("whole") + F.col("to_whole") - shared) * (at_least - 1e-6))
+            .where(different_samples("bits", "to_bits") <= MOST_DIFFERENT)
+            .select(F.least("row", "to_row").alias("a"), F.greatest("row", "to_row").alias("b")).distinct())
 
 
 def find_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", at_least: float = SIMILARITY) -> DataFrame:
@@ -293,11 +315,11 @@ def find_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", a
     empty.  Keys are numbers; each row is a document of its own, also where keys are null or repeated.
     """
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
-    return _classes(materialize(rows.withColumn("row", F.monotonically_increasing_id()), "rows"), at_least).drop("row")
+    return _classes(store_by_key(rows.withColumn("row", F.monotonically_increasing_id()), "row", "rows"), at_least).drop("row")
 
 
 def _classes(docs: DataFrame, at_least: float) -> DataFrame:
-    """What ``find_near_copies`` returns, with ``row``, for stored rows ``row, doc_id, text``."""
+    """What ``find_near_copies`` returns, with ``row``, for rows ``row, doc_id, text`` that are stored by ``row``."""
     spark = docs.sparkSession
     ship_package(spark)
     weights = spark.sparkContext.broadcast(rarity(docs, "text"))
@@ -311,21 +333,19 @@ def _classes(docs: DataFrame, at_least: float) -> DataFrame:
                .agg(F.first("bits").alias("bits"), F.sum("n").alias("met"), F.collect_list(F.struct("band", "value")).alias("places"))
                .select("row", "bits", "met", F.inline("places")))
     members = materialize(members, "band-members")
-    texts = materialize(docs.select("row", "text").join(members.select("row").distinct(), "row", "left_semi"), "band-texts")
-
+    texts = docs.select("row", "text")
     classes = spark.createDataFrame([], "node long, root long")
     compared = None
-    for turn, leaders in enumerate((*LEADERS, None)):
-        places = members.where(F.col("band") < (FIRST_BANDS if turn == 0 else BANDS))
-        standing = places.join(classes.withColumnRenamed("node", "row"), "row", "left").withColumn("root", F.coalesce("root", "row"))
+    for led in (*LED_BANDS, None):
+        standing = members.where(F.col("band") < (led or BANDS)).join(classes.withColumnRenamed("node", "row"), "row", "left").withColumn("root", F.coalesce("root", "row"))
         mixed = standing.groupBy("band", "value").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a <> b")
         split = standing.join(mixed.select("band", "value"), ["band", "value"])
-        if leaders:
-            pairs = pairs_with_leaders(split, leaders)
+        if led:
+            pairs = pairs_with_leaders(split)
         else:
-            split = materialize(split, "split-bands")
-            more = more_bits(texts.join(split.select("row").distinct(), "row", "left_semi"), weights, "text")
-            pairs = pairs_between_classes(split.join(materialize(more, "more-bits"), "row"))
+            left = materialize(split.select("row", "root", "bits").distinct(), "left-over")
+            rare = rarest_shingles(texts.join(left.select("row"), "row", "left_semi"), weights, "text", at_least)
+            pairs = pairs_between_classes(left.join(materialize(rare, "rarest-shingles"), "row"), at_least)
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
         pairs = materialize(pairs, "pairs")
@@ -338,14 +358,15 @@ def _classes(docs: DataFrame, at_least: float) -> DataFrame:
     rooted = (first.select("same", "row").join(classes.withColumnRenamed("node", "row"), "row", "left")
               .select("same", F.coalesce("root", "row").alias("root")))
     placed = sketches.select("row", "doc_id", "same").join(rooted, "same").select("row", "doc_id", "root")
-    sizes = (placed.groupBy("root").agg(F.count(F.lit(1)).alias("class_size"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("least"))
-             .select("root", "class_size", F.col("least.doc_id").alias("class_id"), F.col("least.row").alias("least")))
+    # Stored, so that the join below is one that Spark can split where a class is large.
+    sizes = materialize(placed.groupBy("root").agg(F.count(F.lit(1)).alias("class_size"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("least"))
+                        .select("root", "class_size", F.col("least.doc_id").alias("class_id"), F.col("least.row").alias("least")), "classes")
     return placed.join(sizes, "root").select("row", "doc_id", "class_id", "class_size", (F.col("row") == F.col("least")).alias("kept"))
 
 
 def drop_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one document of each class of near-duplicates: one with the smallest key."""
-    stored = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    stored = store_by_key(docs.withColumn("_row", F.monotonically_increasing_id()), "_row", "rows")
     rows = stored.select(F.col("_row").alias("row"), F.col(key).cast("long").alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
     kept = _classes(rows, SIMILARITY).where("kept").select(F.col("row").alias("_row"))
     return stored.join(kept, "_row", "left_semi").drop("_row")

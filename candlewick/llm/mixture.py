@@ -149,20 +149,12 @@ def mixed_documents(docs: DataFrame, key: str = "doc_id", source: str = "source"
                     **options) -> DataFrame:
     """``docs`` as the mix takes them, in the order of its slots, with the same columns.
 
-    A document taken twice is there twice.  One that ends where its source's
-    target is met keeps only its first words (``n_chars``, where present, is
-    counted anew); documents not taken are left out.
+    A document taken twice is there twice.  Texts stay whole: the document in
+    which its source's target is met is taken if at least half of it is still
+    wanted.  Documents not taken are left out.
     """
     located = with_locator(docs)
     pieces = mix(located.drop("_locator"), key, source, text, **options).pieces
-    copies = pieces.groupBy(F.col("locator").alias("_locator"), F.col("epoch").alias("_epoch")).agg(
-        F.min("slot").alias("_slot"), F.sum("words").alias("_words"), F.max("size").alias("_size"))
-    joined = located.join(copies, "_locator")
-    units = F.split(text, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    lead = F.col(text).rlike(r"^[\x20\x09-\x0D]").cast("long")
-    cut = F.array_join(F.slice(units, F.lit(1), (F.col("_words") + lead).cast("int")), "")
-    partly = F.col("_words") < F.col("_size")
-    out = joined.withColumn(text, F.when(partly, cut).otherwise(F.col(text)))
-    if "n_chars" in docs.columns and text != "n_chars":
-        out = out.withColumn("n_chars", F.when(partly, F.char_length(text).cast("long")).otherwise(F.col("n_chars")))
-    return out.orderBy("_slot", "_epoch", "_locator").select(*docs.columns)
+    copies = (pieces.groupBy(F.col("locator").alias("_locator"), F.col("epoch").alias("_epoch"))
+              .agg(F.min("slot").alias("_slot"), F.sum("words").alias("_words"), F.max("size").alias("_size")).where("2 * _words >= _size"))
+    return located.join(copies, "_locator").orderBy("_slot", "_epoch", "_locator").select(*docs.columns)

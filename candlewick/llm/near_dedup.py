@@ -100,13 +100,13 @@ def rarity(docs: DataFrame, text: str) -> Rarity:
              .applyInArrow(add, "part long, counts binary").toArrow().sort_by("part"))
     counts = np.frombuffer(b"".join(found["counts"].to_pylist()), np.int64) if len(found) else np.zeros(FREQUENCY_BUCKETS, np.int64)
     share = np.maximum(counts, 1) / max(1, docs.count())
-    return Rarity(counts, (1 + RARE_BONUS * np.clip(np.log(share) / np.log(RARE_SHARE), 0, 1)).astype(np.float32))
+    return Rarity(counts.astype(np.float32), (1 + RARE_BONUS * np.clip(np.log(share) / np.log(RARE_SHARE), 0, 1)).astype(np.float32))
 
 
 @lru_cache(maxsize=1)
 def _draws() -> tuple[np.ndarray, ...]:
     """Tables that turn 16 uniform bits into draws: r and log c of Gamma(2, 1), and exp-free helpers."""
-    x = np.linspace(0, 30, 2_000_001)
+    x = np.linspace(0, 30, 200_001)
     gamma = np.interp((np.arange(1 << 16) + 0.5) / (1 << 16), 1 - (1 + x) * np.exp(-x), x)
     return gamma.astype(np.float32), (1 / gamma).astype(np.float32), np.log(gamma).astype(np.float32)
 
@@ -334,7 +334,7 @@ def _classes(docs: DataFrame, at_least: float) -> DataFrame:
                .select("row", "bits", "met", F.inline("places")))
     members = materialize(members, "band-members")
     texts = docs.select("row", "text")
-    classes = spark.createDataFrame([], "node long, root long")
+    classes = spark.range(0).select(F.col("id").alias("node"), F.col("id").alias("root"))
     compared = None
     for led in (*LED_BANDS, None):
         standing = members.where(F.col("band") < (led or BANDS)).join(classes.withColumnRenamed("node", "row"), "row", "left").withColumn("root", F.coalesce("root", "row"))

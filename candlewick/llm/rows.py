@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from candlewick.session import materialize
 
-#: Bytes of text that a worker handles at a time.
-SLICE_BYTES = 4 << 20
+#: Bytes of text and rows that a worker handles at a time; short texts would otherwise come in great numbers.
+SLICE_BYTES, SLICE_ROWS = 4 << 20, 2048
 
 
 def with_locator(docs: DataFrame) -> DataFrame:
@@ -32,11 +32,11 @@ def with_locator(docs: DataFrame) -> DataFrame:
 
 
 def slices(batch: pa.RecordBatch, text: int, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows with about ``limit`` bytes of text each, one row at least."""
+    """Cut a batch into runs of at most ``SLICE_ROWS`` rows with about ``limit`` bytes of text, one row at least."""
     sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
     start, held = 0, 0
     for i, size in enumerate(sizes.tolist()):
-        if i > start and held + size > limit:
+        if i > start and (held + size > limit or i - start == SLICE_ROWS):
             yield batch.slice(start, i - start)
             start, held = i, 0
         held += size

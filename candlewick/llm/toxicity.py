@@ -136,7 +136,7 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], key: st
     schema = ", ".join(["bits binary", "lot long", *(f"`{c}` long" for c in categories)])
     table = (sample.select(text, F.xxhash64(F.lit(1), key).alias("lot"), *(F.col(f"`{c}`").cast("long") for c in categories))
              .mapInArrow(rows, schema).toArrow().sort_by("lot"))
-    bits = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint8).reshape(table.num_rows, -1)
+    bits = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint8).reshape(table.num_rows, -(-len(features) // 8))
     x = np.unpackbits(bits, axis=1)[:, :len(features)].astype(np.float64) if len(features) else np.zeros((table.num_rows, 0))
     fold = table["lot"].to_numpy() % FOLDS
     links = []

@@ -232,7 +232,10 @@ def test_mix_meets_targets_without_using_a_document_more_than_twice(spark, docs)
         assert abs(sum(r.taken for r in mixed) - 1.5 * sum(r["size"] for r in mixed)) <= 4
     mixed = mixture.mixed_documents(many, block_words=64)
     assert mixed.columns == many.columns
-    assert abs(sum(len(r.text.split()) for r in mixed.collect()) - 1.5 * sum(i % 50 for i in range(900))) <= 4
+    taken, texts = mixed.collect(), {r.doc_id: r.text for r in many.collect()}
+    assert all(r.text == texts[r.doc_id] for r in taken)
+    # Each of the four sources may miss its target by half a document.
+    assert abs(sum(len(r.text.split()) for r in taken) - 1.5 * sum(i % 50 for i in range(900))) <= 4 * 49 / 2 + 4
 
 
 def test_empty_tables(spark, docs, tokenizer):

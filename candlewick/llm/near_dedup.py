@@ -41,6 +41,8 @@ LED_BANDS = (3, BANDS)
 MOST_DIFFERENT = 19
 #: Documents that one block of pairs takes from each side, so that a frequent run of words is spread over many tasks.
 BLOCK = 256
+#: Parts into which the pairs of one document are dealt at most.
+LOTS = 1024
 #: Classes for document frequencies; a fixed number, so the table that workers get has a fixed size.
 FREQUENCY_BUCKETS = 1 << 20
 #: A run of words that is rare weighs this much more than one that every document has.  The copies of a
@@ -305,6 +307,18 @@ def pairs_between_classes(places: DataFrame, at_least: float) -> DataFrame:
             .select(F.least("row", "to_row").alias("a"), F.greatest("row", "to_row").alias("b")).distinct())
 
 
+def with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add both texts of each pair as ``text_a`` and ``text_b``.
+
+    A document may be ``a`` in very many pairs.  These are dealt into lots, and
+    each lot gets the text once, so that no task has to take them all.
+    """
+    dealt = pairs.withColumn("lot", F.pmod(F.xxhash64("b"), F.lit(LOTS)))
+    side = lambda name: texts.select(F.col("row").alias(name), F.col("text").alias(f"text_{name}"))
+    shared = dealt.select("a", "lot").distinct().join(side("a"), "a")
+    return dealt.join(side("b"), "b").join(shared, ["a", "lot"])
+
+
 def find_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", at_least: float = SIMILARITY) -> DataFrame:
     """The class of near-duplicates that each document belongs to.
 
@@ -349,9 +363,8 @@ def _classes(docs: DataFrame, at_least: float) -> DataFrame:
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
         pairs = materialize(pairs, "pairs")
-        sides = (pairs.join(texts.select(F.col("row").alias("a"), F.col("text").alias("text_a")), "a")
-                 .join(texts.select(F.col("row").alias("b"), F.col("text").alias("text_b")), "b"))
-        found = materialize(similarity(sides, weights, "text_a", "text_b").where(F.col("similarity") >= at_least).select("a", "b"), "similar")
+        found = similarity(with_texts(pairs, texts), weights, "text_a", "text_b").where(F.col("similarity") >= at_least)
+        found = materialize(found.select("a", "b"), "similar")
         classes = connected_classes(classes.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(found))
         compared = pairs if compared is None else compared.unionByName(pairs)
 

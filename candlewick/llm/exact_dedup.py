@@ -18,10 +18,13 @@ from pyspark.sql import functions as F
 from candlewick.llm.rows import with_locator
 from candlewick.session import materialize, new_work_dir
 
-#: State on disk; without preallocation a store takes only the space of its keys, however many partitions there are.
+#: State on disk; without preallocation a store takes only the space of its keys, however many partitions there are,
+#: and all stores of an executor share one bounded piece of memory.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
 }
 
 

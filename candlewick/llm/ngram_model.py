@@ -11,7 +11,6 @@ into memory and search them, so no worker holds the model and no text moves.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.llm.rows import open_folder, slices
+from candlewick.llm.hash_files import HashFiles, files_for, sums, unpack
+from candlewick.llm.rows import slices
 from candlewick.llm.words import SPACES, mix, word_hashes
 from candlewick.session import materialize, new_work_dir, ship_package
 
@@ -29,8 +29,9 @@ BEGIN, END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 ORDER = 3
 #: Bytes of training text whose n-grams go to one file, and n-grams a task counts at a time.
 FILE_BYTES, GRAMS_AT_ONCE = 16 << 20, 4_000_000
-#: What files of shorter n-grams hold: occurrences, distinct words before, total of counts after it as context, discount mass after it.
-SHORTER_COLUMNS = {"count": np.int64, "before": np.int64, "context": np.int64, "mass": np.float64}
+#: What is counted for shorter n-grams: occurrences, distinct words before, total of counts after it as context,
+#: discount mass after it.  Parts of whole numbers add up exactly up to some millions, and to seven digits beyond.
+SHORTER_COLUMNS = {"count": np.uint32, "before": np.float32, "context": np.float32, "mass": np.float32}
 
 
 class Model(NamedTuple):
@@ -45,9 +46,9 @@ class Model(NamedTuple):
     lower_mass: float
 
 
-def file_of(hashes: np.ndarray, files: int) -> np.ndarray:
-    """The file of each hash; files cover equal ranges in order."""
-    return (((hashes >> np.uint64(32)) * np.uint64(files)) >> np.uint64(32)).astype(np.int64)
+def grams_table(folder: str, files: int, length: int) -> HashFiles:
+    """Where n-grams of ``length`` words are; single words keep their whole hashes, because their number has to be exact."""
+    return HashFiles(folder, f"grams{length}", files, short=length > 1)
 
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -97,70 +98,6 @@ def discount(counts: np.ndarray, by: tuple[float, float, float]) -> np.ndarray:
     return np.array([0.0, *by])[np.minimum(counts, 3)]
 
 
-def _write(folder: str, name: str, file: int, columns: dict[str, np.ndarray]) -> None:
-    """One file a column, whole numbers in the fewest bytes that hold them.  A task run again writes the same bytes."""
-    store, base = open_folder(folder)
-    store.create_dir(base, recursive=True)
-    for column, values in columns.items():
-        if column != "hash" and values.dtype.kind in "iu":
-            values = values.astype(np.min_scalar_type(values.max(initial=0)))
-        with store.open_output_stream(f"{base}/{name}-{file:06d}.{column}") as out:
-            out.write(np.ascontiguousarray(values))
-
-
-@lru_cache(maxsize=512)
-def _column(folder: str, name: str, file: int, column: str, kind: type) -> np.ndarray:
-    """A file as an array: mapped into memory where the shared folder is mounted, else read."""
-    store, base = open_folder(folder)
-    path = f"{base}/{name}-{file:06d}.{column}"
-    size = store.get_file_info(path).size
-    if not size or size < 0:
-        return np.zeros(0, kind)
-    if column != "hash" and np.dtype(kind).kind in "iu":
-        kind = np.dtype(f"u{size * 8 // store.get_file_info(f'{base}/{name}-{file:06d}.hash').size}")
-    if store.type_name == "local":
-        return np.memmap(path, kind, "r")
-    with store.open_input_file(path) as f:
-        return np.frombuffer(f.read(), kind)
-
-
-def look_up(folder: str, name: str, files: int, hashes: np.ndarray, columns: dict[str, type]) -> dict[str, np.ndarray]:
-    """Values stored for each hash; zero where there is none."""
-    order = np.argsort(hashes)
-    wanted = hashes[order]
-    edges = np.searchsorted(file_of(wanted, files), np.arange(files + 1))
-    out = {c: np.zeros(len(hashes), kind) for c, kind in columns.items()}
-    for file in np.flatnonzero(np.diff(edges)):
-        part = slice(edges[file], edges[file + 1])
-        keys = _column(folder, name, int(file), "hash", np.uint64)
-        if len(keys):
-            at = np.minimum(np.searchsorted(keys, wanted[part]), len(keys) - 1)
-            same = keys[at] == wanted[part]
-            for column, kind in columns.items():
-                out[column][order[part][same]] = _column(folder, name, int(file), column, kind)[at[same]]
-    return out
-
-
-def _sums(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Distinct keys, sorted, and the sum of each value array for them."""
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
-    return keys[first], *(np.add.reduceat(v[order], first) if len(first) else v for v in values)
-
-
-def _packed(keys: np.ndarray, files: int, **values: np.ndarray) -> pa.RecordBatch | None:
-    """A record a file with the bytes of its part of sorted ``keys`` and of their values."""
-    edges = np.searchsorted(file_of(keys, files), np.arange(files + 1))
-    used = np.flatnonzero(np.diff(edges))
-    cut = lambda x: pa.array([x[edges[i]:edges[i + 1]].tobytes() for i in used], pa.binary())
-    return pa.record_batch({"file": used, "keys": cut(keys), **{k: cut(v) for k, v in values.items()}})
-
-
-def _unpacked(table: pa.Table, column: str, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(x.as_py() for x in table[column]), kind)
-
-
 def fit(docs: DataFrame, text: str = "text", order: int = ORDER) -> Model:
     """Count a model of n-grams of up to ``order`` words (two or more) over all texts of ``docs``; null counts as empty.
 
@@ -175,7 +112,8 @@ def fit(docs: DataFrame, text: str = "text", order: int = ORDER) -> Model:
     folder = new_work_dir(spark, "ngram-model")
     docs = docs.select(text)
     volume = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    files = max(1, -(-volume // FILE_BYTES))
+    files = files_for(volume, FILE_BYTES)
+    table = grams_table(folder, files, order)
 
     def count_longest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -190,11 +128,11 @@ def fit(docs: DataFrame, text: str = "text", order: int = ORDER) -> Model:
 
     def counted(held: list[np.ndarray]) -> pa.RecordBatch:
         keys, n = np.unique(np.concatenate(held), return_counts=True)
-        return _packed(keys, files, n=n.astype(np.uint32))
+        return table.pack(keys, n=n.astype(np.uint32))
 
-    def merge_longest(key: tuple, table: pa.Table) -> pa.Table:
-        keys, n = _sums(_unpacked(table, "keys", np.uint64), _unpacked(table, "n", np.uint32).astype(np.int64))
-        _write(folder, f"grams{order}", key[0].as_py(), {"hash": keys, "count": n.astype(np.uint32)})
+    def merge_longest(key: tuple, part: pa.Table) -> pa.Table:
+        keys, n = sums(unpack(part, "keys", table.kind), unpack(part, "n", np.uint32).astype(np.int64))
+        table.write(key[0].as_py(), keys, count=n.astype(np.uint64))
         seen = np.bincount(np.minimum(n, 5), minlength=6)
         return pa.table({f"n{i}": [seen[i]] for i in range(1, 5)})
 
@@ -215,9 +153,11 @@ def _count_shorter(docs: DataFrame, folder: str, files: int, length: int, order:
     Returns tokens, distinct n-grams, the total of their distinct words before, and how many have 1 to 4 of these.
     """
 
-    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    table = grams_table(folder, files, length)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Each occurrence of a longer n-gram adds one part of its count, so a whole n-gram adds one.
-        for batch in (part for whole in batches for part in slices(whole, 0, FILE_BYTES)):
+        for batch in (part for whole in batches for part in slices(whole, 0)):
             grams, contexts, at = grams_of(batch.column(0), length + 1)
             n, weight = _counts(folder, files, length + 1, order, grams[length])
             ahead = 1 / n
@@ -227,23 +167,20 @@ def _count_shorter(docs: DataFrame, folder: str, files: int, length: int, order:
                 ahead = np.where(place < length - 1, 1.0, ahead)
             # The contexts are n-grams of the same length, mostly the same ones, so both go under one key.
             none = np.zeros(len(n))
-            keys, count, before, context, mass = _sums(
-                np.concatenate([grams[length - 1], contexts[length - 1]]), np.concatenate([none + 1, none]).astype(np.int64),
+            keys, *found = sums(
+                np.concatenate([grams[length - 1], contexts[length - 1]]), np.concatenate([none + 1, none]),
                 np.concatenate([ahead, none]), np.concatenate([none, weight / n]), np.concatenate([none, discount(weight, above) / n]))
-            yield _packed(keys, files, count=count, before=before, context=context, mass=mass)
-
-    def merge(key: tuple, table: pa.Table) -> pa.Table:
-        kinds = SHORTER_COLUMNS | {"before": np.float64, "context": np.float64}
-        keys, *found = _sums(_unpacked(table, "keys", np.uint64), *(_unpacked(table, c, k) for c, k in kinds.items()))
-        columns = dict(zip(SHORTER_COLUMNS, found))
-        for c in ("before", "context"):
-            columns[c] = np.rint(columns[c]).astype(np.int64)
-        _write(folder, f"grams{length}", key[0].as_py(), {"hash": keys, **columns})
-        seen = np.bincount(np.minimum(columns["before"], 5), minlength=6)
-        return pa.table({"tokens": [columns["count"].sum()], "grams": [np.count_nonzero(columns["count"])], "before": [columns["before"].sum()],
+            yield table.pack(keys, **{c: x.astype(kind) for (c, kind), x in zip(SHORTER_COLUMNS.items(), found)})
+
+    def merge(key: tuple, part: pa.Table) -> pa.Table:
+        keys, *found = sums(unpack(part, "keys", table.kind), *(unpack(part, c, kind).astype(np.float64) for c, kind in SHORTER_COLUMNS.items()))
+        count, before, context = (np.rint(x).astype(np.uint64) for x in found[:3])
+        table.write(key[0].as_py(), keys, count=count, before=before, context=context, mass=found[3].astype(np.float32))
+        seen = np.bincount(np.minimum(before, 5).astype(np.int64), minlength=6)
+        return pa.table({"tokens": [int(count.sum())], "grams": [np.count_nonzero(count)], "before": [int(before.sum())],
                          **{f"n{i}": [seen[i]] for i in range(1, 5)}})
 
-    found = materialize(docs.mapInArrow(sums, "file long, keys binary, count binary, before binary, context binary, mass binary").groupBy("file")
+    found = materialize(docs.mapInArrow(count, "file long, keys binary, count binary, before binary, context binary, mass binary").groupBy("file")
                         .applyInArrow(merge, "tokens long, grams long, before long, n1 long, n2 long, n3 long, n4 long"), "gram-files")
     return tuple(found.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in found.columns)).first())
 
@@ -251,9 +188,9 @@ def _count_shorter(docs: DataFrame, folder: str, files: int, length: int, order:
 def _counts(folder: str, files: int, length: int, order: int, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Occurrences of n-grams of ``length`` words, and the counts that their probabilities rest on."""
     if length == order:
-        n = look_up(folder, f"grams{length}", files, grams, {"count": np.uint32})["count"].astype(np.int64)
+        n = grams_table(folder, files, length).look_up(grams, count=np.int64)["count"]
         return n, n
-    found = look_up(folder, f"grams{length}", files, grams, {"count": np.int64, "before": np.int64})
+    found = grams_table(folder, files, length).look_up(grams, count=np.int64, before=np.int64)
     return found["count"], found["before"]
 
 
@@ -269,7 +206,7 @@ def token_scores(model: Model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray,
         probability = np.full(len(before), unseen)
     for length in range(2, order + 1):
         _, n = _counts(model.folder, model.files, length, order, grams[length - 1])
-        stored = look_up(model.folder, f"grams{length - 1}", model.files, contexts[length - 2], {"context": np.int64, "mass": np.float64})
+        stored = grams_table(model.folder, model.files, length - 1).look_up(contexts[length - 2], context=np.int64, mass=np.float64)
         known = stored["context"] > 0
         probability[known] = ((n - discount(n, model.discounts[length - 1]) + stored["mass"] * probability)[known]) / stored["context"][known]
     return probability, count, at

@@ -9,7 +9,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from zlib import crc32
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -118,3 +121,35 @@ def format_metric_table(rows: DataFrame) -> DataFrame:
                        text(F.col("strategy")).alias("strategy_text"),
                        text(F.col("benchmark")).alias("benchmark_text"),
                        diff.alias("difference_text"))
+
+
+def excess_returns(aligned: DataFrame, key: Sequence[str] = ("strategy_id",)) -> DataFrame:
+    """``key, date, excess``: the change of ``value`` over the date before less that of ``bench_value``."""
+    both = with_returns(with_returns(aligned, key), key, "bench_value", "_bench")
+    return both.select(*key, "date", (F.col("ret") - F.col("_bench")).alias("excess")).where("excess is not null")
+
+
+def mean_confidence(excess: DataFrame, seed: int = 42, resamples: int = 10_000, level: float = 0.95) -> DataFrame:
+    """Per strategy, the mean excess return and a confidence interval from resampled means.
+
+    Each strategy draws ``resamples`` times as many returns as it has, with
+    replacement; the interval leaves out equal shares of the lowest and highest
+    means.  With 10,000 resamples a bound's share is off by 0.2 points at most
+    in four of five cases, and hardly ever by 1.  A strategy has a return a
+    day, so a group is small however many strategies there are.  The same
+    returns and seed give the same bounds.
+    """
+    def resample(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        values = rows.sort_values("date")["excess"].to_numpy()
+        chance = np.random.default_rng([seed, crc32(key[0].encode())])
+        # A few thousand draws at a time keep memory small for long series too.
+        step = max(1, 1_000_000 // len(values))
+        means = np.concatenate([values[chance.integers(0, len(values), (min(step, resamples - i), len(values)))].mean(axis=1)
+                                for i in range(0, resamples, step)])
+        cut = int((1 - level) / 2 * resamples)
+        # Rounding may carry a mean of equal values past them.
+        lower, upper = np.clip(np.partition(means, (cut, resamples - 1 - cut))[[cut, resamples - 1 - cut]], values.min(), values.max())
+        mean = min(max(values.mean(), values.min()), values.max())
+        return pd.DataFrame({"strategy_id": [key[0]], "n": [len(values)], "mean_excess": [mean], "lower": [lower], "upper": [upper]})
+
+    return excess.groupBy("strategy_id").applyInPandas(resample, "strategy_id string, n long, mean_excess double, lower double, upper double")

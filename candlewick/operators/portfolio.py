@@ -192,3 +192,45 @@ def cost_report(ledger_rows: DataFrame, initial: float = INITIAL_BALANCE) -> Dat
 def with_benchmark(equity: DataFrame, bench: DataFrame) -> DataFrame:
     """Strategy equity and its universe's buy-and-hold value on common dates."""
     return equity.join(bench.withColumnRenamed("value", "bench_value"), ["universe_id", "date"])
+
+
+def best_fixed_mix(decisions: DataFrame, parts: int = 10, fee: float = FEE, eta: float = EMA_RATE,
+                   penalty: float = TURNOVER_PENALTY) -> DataFrame:
+    """Per universe, the constant weights with the highest total reward on train decision rows.
+
+    Candidates are all mixes of multiples of ``1 / parts``.  A constant mix
+    trades once, on its first row.  Its return is then a weighted sum of the
+    two legs' returns, so the running sums that its reward needs are weighted
+    sums of five that all mixes share: one pass gives the totals of every mix.
+    Returns ``universe_id, w0, w1, cash, train_reward``; totals equal to nine
+    decimals go to the larger cash, then to the larger ``w0``.
+    """
+    order = Window.partitionBy("universe_id").orderBy("date")
+    rows = (decisions.where("split = 'train'").select("universe_id", "date", "r0", "r1")
+            .withColumns({"_i": F.row_number().over(order) - 1, "_r0": F.first("r0").over(order), "_r1": F.first("r1").over(order),
+                          "_r00": F.col("r0") * F.col("r0"), "_r01": F.col("r0") * F.col("r1"), "_r11": F.col("r1") * F.col("r1")}))
+    sums = [("r0", "_s0"), ("r1", "_s1"), ("_r00", "_s00"), ("_r01", "_s01"), ("_r11", "_s11")]
+    rows = decayed_sums(rows, [(value, out, 1.0 - eta) for value, out in sums], ["universe_id"], "_i")
+    mixes = F.array(*[F.struct(F.lit(i / parts).alias("w0"), F.lit(j / parts).alias("w1"), F.lit((parts - i - j) / parts).alias("cash"))
+                      for i in range(parts + 1) for j in range(parts + 1 - i)])
+    rows = rows.select("*", F.inline(mixes))
+    w0, w1 = F.col("w0"), F.col("w1")
+    opening = F.lit(fee) * (w0 + w1 + (1 - F.col("cash")))
+    cost = F.when(F.col("_i") == 0, opening).otherwise(0.0)
+    left = F.pow(F.lit(1.0 - eta), F.col("_i"))
+    mean = F.lit(eta) * (w0 * F.col("_s0") + w1 * F.col("_s1") - opening * left)
+    first = w0 * F.col("_r0") + w1 * F.col("_r1")
+    square = F.lit(eta) * (w0 * w0 * F.col("_s00") + 2 * w0 * w1 * F.col("_s01") + w1 * w1 * F.col("_s11")
+                           + left * opening * (opening - 2 * first))
+    reward = (F.lit(SHARPE_COEF) * mean / F.sqrt(F.greatest(square - mean * mean, F.lit(VARIANCE_FLOOR)))
+              + F.lit(RETURN_COEF) * (w0 * F.col("r0") + w1 * F.col("r1") - cost) - F.lit(penalty) * cost)
+    totals = rows.withColumn("_reward", reward).groupBy("universe_id", "w0", "w1", "cash").agg(F.sum("_reward").alias("train_reward"))
+    best = F.max_by(F.struct("w0", "w1", "cash", "train_reward"), F.struct(F.round("train_reward", 9), "cash", "w0"))
+    return totals.groupBy("universe_id").agg(best.alias("best")).select("universe_id", "best.*")
+
+
+def fixed_mix_ledger(mixes: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The test ledger of one constant mix a universe; ``strategy_id`` is the universe."""
+    test = decisions.where("split = 'test'").select("universe_id", "date", "next_date", "r0", "r1")
+    held = mixes.select("universe_id", F.col("universe_id").alias("strategy_id"), "w0", "w1", F.col("cash").alias("wc"))
+    return ledger(test.join(held, "universe_id"))

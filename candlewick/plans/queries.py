@@ -18,6 +18,7 @@ from candlewick.operators import indicators as ix
 from candlewick.operators import metrics as mx
 from candlewick.operators import portfolio as px
 from candlewick.operators import ingest as ig
+from candlewick.operators import lookahead as lx
 from candlewick.operators import quality as qx
 from candlewick.operators import exchange as xx
 from candlewick.operators import rewards as rw
@@ -277,6 +278,27 @@ def strategy_ledger(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(paths["ledger"]).select(*px.LEDGER_COLUMNS)
 
 
+def best_fixed_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Per universe, the constant allocation with the highest train reward, and how it does on the test split."""
+    rows = materialize(decisions(spark, root), "decisions")
+    best = materialize(px.best_fixed_mix(rows), "fixed-mixes")
+    ledger = materialize(px.fixed_mix_ledger(best, rows), "fixed-mix-ledger")
+    rewards = ledger.groupBy("universe_id").agg(F.sum("reward").alias("test_reward"))
+    series = mx.series_metrics(px.equity_curve(ledger), ["universe_id"])
+    return best.join(rewards, "universe_id", "left").join(series, "universe_id", "left").select(
+        "universe_id", "w0", "w1", "cash", "train_reward", "test_reward", *mx.METRICS)
+
+
+def excess_return_confidence(spark: SparkSession, root: str) -> DataFrame:
+    """Per strategy, its mean return over buy-and-hold and the range that luck alone would explain."""
+    return mx.mean_confidence(mx.excess_returns(aligned_rows(spark, root)))
+
+
+def lookahead_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Each bar's close and momentum as known two days after its date, beside today's revised values."""
+    return lx.known_and_final(read_table(spark, root, "price_bars"))
+
+
 def weight_history(spark: SparkSession, root: str) -> DataFrame:
     """Per strategy decision date, the weights held in each leg (the allocation history)."""
     rows = ledger_rows(spark, root)

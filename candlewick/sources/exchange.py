@@ -175,19 +175,21 @@ class ExchangePagesReader(DataSourceReader):
                    partition.pair, start, end, page_no, dt.datetime.now(dt.timezone.utc),
                    int(status), body)
             page_no += 1
-            if status != 200:
+            after, problem = None, f"status {status}"
+            if status == 200:
+                try:
+                    (after, _), problem = next_cursor(partition.exchange, body), None
+                except (ValueError, KeyError, IndexError, TypeError):
+                    problem = "unreadable page"
+            if problem:
                 if failures == retries:
                     if o.get("on_error", "fail") == "stop":
                         break
-                    raise RuntimeError(f"{partition.exchange} {partition.pair} at {cursor}: status {status}, {failures + 1} times")
+                    raise RuntimeError(f"{partition.exchange} {partition.pair} at {cursor}: {problem}, {failures + 1} times")
                 failures += 1
                 time.sleep(pause * 2 ** failures)
                 continue
-            failures = 0
-            try:
-                cursor, _ = next_cursor(partition.exchange, body)
-            except (ValueError, KeyError, IndexError, TypeError):
-                break
+            cursor, failures = after, 0
             if pause and cursor is not None:
                 time.sleep(pause)
 

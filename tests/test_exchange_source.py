@@ -7,6 +7,7 @@ import json
 import tempfile
 
 import pandas as pd
+import pytest
 
 from candlewick.sources import exchange
 from candlewick.sources import pages as pg
@@ -56,3 +57,31 @@ def test_forward_and_backward_paging(spark):
     assert [(r["page_no"], r["status"]) for r in u.orderBy("page_no").collect()] == [
         (0, 200), (1, 429)]
     assert pg.pages_to_bars(u, "upbit").count() == 3
+
+
+class CutOff:
+    """Answers made up for this test: the first ``cut`` bodies end in the middle, as after a lost connection."""
+
+    def __init__(self, cut: str):
+        self.cut = int(cut)
+
+    def __call__(self, name: str, pair: str, cursor: str, limit: int, end: dt.date) -> tuple[int, str]:
+        first = dt.date(1970, 1, 1) + dt.timedelta(days=int(cursor) // DAY)
+        body = json.dumps([kline(first + dt.timedelta(days=i)) for i in range(2) if first + dt.timedelta(days=i) <= end])
+        self.cut -= 1
+        return 200, body[:-9] if self.cut >= 0 else body
+
+
+def read_cut_off(cut: int) -> list[tuple]:
+    options = {"exchange": "binance", "pairs": "AUSDT", "start": "2024-01-01", "end": "2024-01-06", "pause_seconds": "0", "retries": "2",
+               "transport": f"{__name__}:CutOff", "transport.cut": str(cut)}
+    reader = exchange.ExchangePagesReader(options)
+    return [row for part in reader.partitions() for row in reader.read(part)]
+
+
+def test_an_unreadable_page_is_requested_again():
+    whole, again = read_cut_off(0), read_cut_off(2)
+    assert len(again) == len(whole) + 2 and [r[-1] for r in again[2:]] == [r[-1] for r in whole]
+    assert sum(len(json.loads(r[-1])) for r in whole) == 6
+    with pytest.raises(RuntimeError, match="unreadable page, 3 times"):
+        read_cut_off(3)

@@ -358,7 +358,9 @@ def _classes(docs: DataFrame, at_least: float) -> DataFrame:
             pairs = pairs_with_leaders(split)
         else:
             left = materialize(split.select("row", "root", "bits").distinct(), "left-over")
-            rare = rarest_shingles(texts.join(left.select("row"), "row", "left_semi"), weights, "text", at_least)
+            # Stored first, so that only these texts are read for shingles and not all of them before the join.
+            rest = materialize(texts.join(left.select("row"), "row", "left_semi"), "left-over-texts")
+            rare = rarest_shingles(rest, weights, "text", at_least)
             pairs = pairs_between_classes(left.join(materialize(rare, "rarest-shingles"), "row"), at_least)
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")

@@ -50,6 +50,8 @@ FREQUENCY_BUCKETS = 1 << 20
 RARE_BONUS, RARE_SHARE = 0.1, 1e-4
 #: Shingles that one sampling step handles together.
 STEP = 1 << 15
+#: Bytes of text that a worker handles at a time; its arrays take about twenty times as much.
+SLICE = 1 << 20
 
 
 def shingle_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -88,7 +90,7 @@ def rarity(docs: DataFrame, text: str) -> Rarity:
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(FREQUENCY_BUCKETS, np.int64)
-        for batch in (part for whole in batches for part in slices(whole, 0)):
+        for batch in (part for whole in batches for part in slices(whole, 0, SLICE)):
             total += np.bincount(_bucket(shingle_counts(batch.column(0))[0]), minlength=FREQUENCY_BUCKETS)
         yield pa.record_batch({"part": np.arange(parts), "counts": pa.array([x.tobytes() for x in np.split(total, parts)], pa.binary())})
 
@@ -165,7 +167,7 @@ def sketch(docs: DataFrame, weights: Broadcast, text: str) -> DataFrame:
     def sketched(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for whole in batches:
             same, bands, bits = [], [], []
-            for batch in slices(pa.record_batch([whole], ["text"]), 0):
+            for batch in slices(pa.record_batch([whole], ["text"]), 0, SLICE):
                 texts = batch.column(0)
                 words, offsets = word_hashes(texts, SPACES_AND_PUNCTUATION)
                 for i, (a, b) in enumerate(zip(offsets[:-1], offsets[1:])):
@@ -197,7 +199,7 @@ def rarest_shingles(docs: DataFrame, weights: Broadcast, text: str, at_least: fl
     def chosen(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for whole in batches:
             ends, values, rest, total = [0], [np.zeros(0, np.int64)], [np.zeros(0)], [np.zeros(0)]
-            for batch in slices(pa.record_batch([whole], ["text"]), 0):
+            for batch in slices(pa.record_batch([whole], ["text"]), 0, SLICE):
                 shingles, n, edges = shingle_counts(batch.column(0))
                 weight, documents = weights.value.weigh(shingles, n), weights.value.documents[_bucket(shingles)]
                 for a, b in zip(edges[:-1], edges[1:]):
@@ -227,7 +229,7 @@ def similarity(pairs: DataFrame, weights: Broadcast, a: str, b: str, name: str =
     def compared(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for left, right in batches:
             out = []
-            for batch in slices(pa.record_batch([left, right], ["a", "b"]), 0, 1 << 20):
+            for batch in slices(pa.record_batch([left, right], ["a", "b"]), 0, SLICE):
                 (x, n, at), (y, m, to) = (shingle_counts(c) for c in batch.columns)
                 u, v = weights.value.weigh(x, n), weights.value.weigh(y, m)
                 for i in range(batch.num_rows):

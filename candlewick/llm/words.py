@@ -19,7 +19,7 @@ SPACES = bytes([0x20, *range(0x09, 0x0E)])
 SPACES_AND_PUNCTUATION = bytes(b for b in range(128) if not chr(b).isalnum())
 
 BASE = 0x9E3779B97F4A7C15
-CHUNK = 1 << 19
+CHUNK = 1 << 17
 
 
 def mix(h: np.ndarray) -> np.ndarray:

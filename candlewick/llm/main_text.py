@@ -1,12 +1,14 @@
 """Main text of web pages by a minimum cut between article and boilerplate.
 
-A page is read into text blocks.  Each block's markup and wording give the
-odds that it belongs to the article; the costs of both labels are the
-capacities of its edges to the two terminals.  Blocks that follow each other
-or share a parent are tied by smoothness edges, stronger the closer they are
-in the document tree.  The minimum cut gives the labelling with the lowest
-total cost, so one odd paragraph stays with its neighbours while a marked
-advert between two paragraphs still falls out.
+A page is read into text blocks.  A logistic regression gives the odds that a
+block belongs to the article, from its wording and what surrounds it.  It
+learns from pages whose article has an element of its own, without seeing that
+element.  The costs of both labels are the capacities of a block's edges to
+the two terminals.  Blocks that follow each other or have the same grandparent
+are tied by smoothness edges, stronger the closer they are in the document
+tree.  The minimum cut gives the labelling with the lowest total cost, so one
+odd paragraph stays with its neighbours while a marked advert between two
+paragraphs still falls out.
 """
 
 from __future__ import annotations
@@ -14,9 +16,10 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
-from math import exp, log1p
+from math import log1p
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,19 +50,42 @@ ARTICLE = re.compile(r"(?<![a-z])(?:article\w*|main|content|post-?(?:body|conten
 NOT_ARTICLE = re.compile(r"(?<![a-z])(?:comments?|reply|replies|related|teaser|promo\w*|sponsor\w*|ads?)(?![a-z])")
 #: Layout names that only tell what a page has elsewhere.
 LAYOUT = re.compile(r"(?<![a-z])(?:has|with|without|no|is)-\S+")
-#: Log-odds that a block is article text, by what surrounds it and what it is.
-ODDS = {"start": 0.0, "article": 3.0, "marked article": 2.0, "boilerplate": -8.0, "links": -4.0, "sentence": 1.0,
-        "words": 0.5, "paragraph": 1.0, "heading": 0.5, "item": -0.5}
+#: Features of a block and their log-odds before any page is seen; labelled pages move them.
+FEATURES = {"any": 0.0, "marked article": 2.0, "boilerplate": -8.0, "links": -4.0, "sentence": 1.0,
+            "words": 0.5, "paragraph": 1.0, "heading": 0.5, "item": -0.5}
+PRIOR = np.array(list(FEATURES.values()))
+#: How firmly the odds from before are held, in squared deviations of the coefficients.
+FIRMNESS = 1.0
+#: Log-odds that an article element around a block adds.
+IN_ARTICLE = 3.0
+#: Pages that the regression learns from, about; they are drawn by a hash of their markup.
+MAX_LABELLED = 2000
 MARKED = {"nav": "boilerplate", "footer": "boilerplate", "aside": "boilerplate", "form": "boilerplate", "header": "boilerplate",
           "menu": "boilerplate", "dialog": "boilerplate", "article": "article", "main": "article"}
 #: Strength of the tie between neighbours with the same parent.
-TIE = 1.5
+TIE = 3.0
+
+
+class Element(NamedTuple):
+    """An open element.  An inline one has the values of the element around it, except for ``tag`` and ``mark``."""
+
+    tag: str
+    mark: str
+    block_tag: str
+    number: int
+    parent: int
+    depth: int
+    place: int
 
 
 class Block(NamedTuple):
+    """``features`` as in ``FEATURES``; ``parent`` numbers the grandparent and ``steps`` are those from the block before."""
+
     text: str
-    odds: float
-    path: tuple[int, ...]
+    features: tuple[float, ...]
+    mark: str
+    parent: int
+    steps: int
 
 
 def _mark(tag: str, attributes: str, inside: str) -> str:
@@ -101,31 +127,39 @@ def _is_empty(tag: str, attributes: str) -> bool:
 def read_blocks(page: str) -> list[Block]:
     """The visible text blocks of a page in order; broken markup is read as far as it goes."""
     blocks: list[Block] = []
-    stack: list[tuple[str, int, str]] = [("", 0, "start")]
+    stack = [Element("", "start", "", 0, 0, 0, 0)]
+    places: dict[str, list[int]] = {}
     words: list[str] = []
-    linked = link_depth = number = at = 0
+    linked = number = at = before = lowest = 0
     hidden_ends: dict[int, int] | None = None
 
     def close_block() -> None:
-        nonlocal linked
+        nonlocal linked, before, lowest
         text = " ".join(html.unescape("".join(words)).split())
         if text:
-            tag, mark = next((t for t, _, _ in reversed(stack) if t not in INLINE), ""), stack[-1][2]
-            odds = ODDS["start"] + (ODDS[mark] if mark != "start" else 0)
-            odds += ODDS["links"] * min(1.0, linked / len(text))
-            odds += ODDS["sentence"] * (text[-1] in ".!?…:;\"'”»。") + ODDS["words"] * min(3.0, log1p(text.count(" ")) / 1.5)
-            odds += ODDS["paragraph"] * (tag in ("p", "blockquote", "pre")) + ODDS["heading"] * (tag[:1] == "h") + ODDS["item"] * (tag == "li")
-            blocks.append(Block(text, odds, tuple(n for t, n, _ in stack if t not in INLINE)))
+            inside = stack[-1]
+            tag, mark = inside.block_tag, inside.mark
+            features = (1.0, float(mark == "marked article"), float(mark == "boilerplate"), min(1.0, linked / len(text)),
+                        float(text[-1] in ".!?…:;\"'”»。"), min(3.0, log1p(text.count(" ")) / 1.5),
+                        float(tag in ("p", "blockquote", "pre")), float(tag[:1] == "h"), float(tag == "li"))
+            blocks.append(Block(text, features, mark, inside.parent, before + inside.depth - 2 * lowest))
+            before = lowest = inside.depth
         words.clear()
         linked = 0
 
+    def close_elements(first: int) -> None:
+        nonlocal lowest
+        while len(stack) > first:
+            places[stack.pop().tag].pop()
+        lowest = min(lowest, stack[-1].depth)
+
     while m := TOKEN.match(page, at):
         at = m.end()
         closing, tag, attributes = m.groups()
         if tag is None:
             if m[0][:2] not in ("<!", "<?"):
                 words.append(m[0])
-                linked += len(m[0]) * (link_depth > 0)
+                linked += len(m[0]) * bool(places.get("a"))
             continue
         tag = tag.lower()
         if tag == "br":
@@ -136,10 +170,9 @@ def read_blocks(page: str) -> list[Block]:
         elif closing:
             if tag not in INLINE:
                 close_block()
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
-            if depth and not (tag in INLINE and any(t not in INLINE for t, _, _ in stack[depth + 1:])):
-                link_depth -= sum(t == "a" for t, _, _ in stack[depth:])
-                del stack[depth:]
+            # An inline end tag does not reach beyond the block that it is in.
+            if places.get(tag) and (tag not in INLINE or places[tag][-1] > stack[-1].place):
+                close_elements(places[tag][-1])
         elif tag == "head":
             # All that a head may hold is hidden or void, so anything else belongs to the body, whose tag is optional.
             close_block()
@@ -154,12 +187,15 @@ def read_blocks(page: str) -> list[Block]:
             if tag not in INLINE:
                 close_block()
                 ended = ENDS.get(tag, set()) | {"p"}
-                while stack[-1][0] in INLINE or stack[-1][0] in ended:
-                    link_depth -= stack.pop()[0] == "a"
+                while len(stack) > 1 and (stack[-1].tag in INLINE or stack[-1].tag in ended):
+                    close_elements(len(stack) - 1)
             number += 1
             if not attributes.endswith("/") or tag not in INLINE:
-                stack.append((tag, number, _mark(tag, attributes, stack[-1][2])))
-                link_depth += tag == "a"
+                inside = stack[-1]
+                mark = _mark(tag, attributes, inside.mark)
+                places.setdefault(tag, []).append(len(stack))
+                stack.append(inside._replace(tag=tag, mark=mark) if tag in INLINE else
+                             Element(tag, mark, tag, number, inside.number, inside.depth + 1, len(stack)))
     close_block()
     return blocks
 
@@ -215,38 +251,76 @@ def minimum_cut(gain: list[float], ties: list[tuple[int, int, float]]) -> list[b
                         tried[node] += 1
 
 
-def _distance(a: tuple[int, ...], b: tuple[int, ...]) -> int:
-    """Steps between two blocks' parents in the document tree."""
-    same = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
-    return len(a) + len(b) - 2 * same
-
-
-def main_text(page: str | None) -> str:
+def main_text(page: str | None, odds: np.ndarray = PRIOR) -> str:
     """The article of one page, its blocks joined by an empty line; empty if there is none."""
     blocks = read_blocks(page or "")
-    costs = [(log1p(exp(-b.odds)), log1p(exp(b.odds))) for b in blocks]
+    # Costs of the labels "other" and "article" are log(1 + e^x) and log(1 + e^-x); their difference is x.
+    gain = [sum(w * x for w, x in zip(odds, b.features)) + IN_ARTICLE * (b.mark == "article") for b in blocks]
     ties, last = [], {}
     for i, block in enumerate(blocks):
         if i:
-            ties.append((i - 1, i, TIE / (1 + _distance(blocks[i - 1].path, block.path))))
-        sibling = last.get(block.path[:-1])
+            ties.append((i - 1, i, TIE / (1 + block.steps)))
+        sibling = last.get(block.parent)
         if sibling is not None and sibling < i - 1:
             ties.append((sibling, i, TIE / 2))
-        last[block.path[:-1]] = i
-    kept = minimum_cut([as_other - as_article for as_article, as_other in costs], ties)
+        last[block.parent] = i
+    kept = minimum_cut(gain, ties)
     return "\n\n".join(b.text for b, keep in zip(blocks, kept) if keep)
 
 
-def extract_main_text(pages: DataFrame, source: str = "html", text: str = "text") -> DataFrame:
+def fit_odds(pages: DataFrame, source: str = "html", limit: int = MAX_LABELLED) -> np.ndarray:
+    """Log-odds of the block features, learnt from about ``limit`` pages.
+
+    A page with an article element labels its own blocks: those in the element
+    and not marked as boilerplate are article text.  Where no page has one,
+    the odds stay as they are in ``FEATURES``.
+    """
+    ship_package(pages.sparkSession)
+    names = [f"f{i}" for i in range(len(PRIOR))]
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for page in batch.column(0):
+                blocks = read_blocks(page.as_py())
+                if any(b.mark == "article" for b in blocks):
+                    rows += [(*b.features, float(b.mark == "article")) for b in blocks]
+            # Rounded, so that equal blocks can be counted and the table has a bounded size.
+            table = np.round(np.array(rows).reshape(-1, len(PRIOR) + 1) * 4) / 4
+            yield pa.record_batch(list(table.T), [*names, "label"])
+
+    share = min(1.0, limit / max(1, pages.count()))
+    drawn = pages.select(source).where(F.col(source).isNotNull() & (F.pmod(F.xxhash64(source), F.lit(1 << 20)) < share * (1 << 20)))
+    counted = (drawn.mapInArrow(tally, ", ".join(f"{n} double" for n in [*names, "label"]))
+               .groupBy(*names, "label").agg(F.count(F.lit(1)).cast("double").alias("n")).orderBy(*names, "label").toArrow())
+    if not len(counted):
+        return PRIOR
+    table = np.column_stack([c.to_numpy() for c in counted.columns])
+    x, label, n = table[:, :-2], table[:, -2], table[:, -1]
+    odds = PRIOR.copy()
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-np.clip(x @ odds, -30, 30)))
+        slope = x.T @ (n * (label - p)) - FIRMNESS * (odds - PRIOR)
+        step = np.linalg.solve((x.T * (n * p * (1 - p))) @ x + FIRMNESS * np.eye(len(odds)), slope)
+        odds = odds + step * min(1.0, 2 / np.abs(step).max(initial=1e-12))
+        if np.abs(step).max() < 1e-6:
+            break
+    return odds
+
+
+def extract_main_text(pages: DataFrame, source: str = "html", text: str = "text", odds: np.ndarray | None = None) -> DataFrame:
     """Add the column ``text`` with the main text of each page's whole ``source``.
 
-    Null and empty pages give an empty text.  A column already named ``text`` is replaced.
+    ``odds`` come from ``fit_odds``, by default of the same pages.  Null and
+    empty pages give an empty text, and an empty table an empty result.  A
+    column already named ``text`` is replaced.
     """
     ship_package(pages.sparkSession)
+    learnt = fit_odds(pages, source) if odds is None else odds
 
     @F.arrow_udf("string")
     def extracted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array([main_text(page.as_py()) for page in batch], pa.string())
+            yield pa.array([main_text(page.as_py(), learnt) for page in batch], pa.string())
 
     return pages.withColumn(text, extracted(F.col(source)))

@@ -29,8 +29,8 @@ def bar_quality_report(landed: DataFrame, bars: DataFrame) -> DataFrame:
     ``missing_days`` are calendar days between the first and last date
     without any row; ``zero_volume_days`` count clean bars with volume 0.
     """
-    late = (F.unix_seconds("fetched_at")
-            > F.unix_date("date").cast("bigint") * 86400 + F.lit(LATE_SECONDS))
+    late = (F.unix_micros("fetched_at")
+            > (F.unix_date("date").cast("bigint") * 86400 + F.lit(LATE_SECONDS)) * 1_000_000)
     base = landed.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("landed"),
         F.count_distinct("date").alias("days"),

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from candlewick.operators import ingest as ig
@@ -82,6 +83,23 @@ def test_upsert_and_append_resolve_conflicts_oppositely(spark):
     assert sk.append_new_bars(spark, app, incoming).count() == 0
     assert close(up) == {1: 10.0, 2: 99.0, 3: 12.0}
     assert close(app) == {1: 10.0, 2: 11.0, 3: 12.0}
+    assert [(r["symbol"], r["appended"]) for r in spark.read.parquet(f"{app}_appended").collect()] == [("A", 1)]
+
+
+@pytest.mark.parametrize("rule, change", [
+    ("null_value", {"volume": None}), ("null_value", {"symbol": None}), ("symbol_too_long", {"symbol": "ELEVENCHARS"}),
+    ("duplicate_key", {"date": dt.date(2023, 1, 1)}), ("duplicate_key", {"date": dt.date(2023, 1, 3)})])
+def test_a_bad_row_fails_the_insert_and_leaves_the_table_unchanged(spark, rule, change):
+    path = tempfile.mkdtemp(prefix="insert-", dir=spark.conf.get("spark.checkpoint.dir")) + "/bars"
+    sk.insert_bars(spark, path, _bars(spark, [(1, 10.0), (2, 11.0)]))
+    good = _bars(spark, [(3, 12.0), (4, 13.0)])
+    bad = _bars(spark, [(5, 14.0)]).select(*(F.lit(change[c]).cast(t).alias(c) if c in change else F.col(c) for c, t in good.dtypes))
+    with pytest.raises(Exception, match=rule):
+        sk.insert_bars(spark, path, good.unionByName(bad))
+    stored = lambda: sorted((r.date.day, r.close) for r in sk.read_bar_store(spark, path).collect())
+    assert stored() == [(1, 10.0), (2, 11.0)]
+    sk.insert_bars(spark, path, good)
+    assert stored() == [(1, 10.0), (2, 11.0), (3, 12.0), (4, 13.0)]
 
 
 def test_ingest_counts_never_exceed_fetched(spark, sf001):

@@ -250,13 +250,12 @@ def recommendation_json(recs: DataFrame, places: int = 4) -> DataFrame:
         *[F.max(F.when(F.col("symbol") == F.col(s), F.col("weight"))).alias(f"_{i}")
           for i, s in enumerate(["sym0", "sym1"])],
         F.max(F.when(F.col("symbol") == CASH, F.col("weight"))).alias("_2"))
-    legs = F.create_map(F.lower("sym0"), F.round("_0", places), F.lower("sym1"), F.round("_1", places),
-                        F.lit("cash"), F.round("_2", places))
-    head = F.to_json(F.struct(F.date_format("date", "yyyy-MM-dd").alias("date")))
-    body = F.concat(F.expr("substring({0}, 1, length({0}) - 1)".format("_head")), F.lit(","),
-                    F.expr("substring(_legs, 2)"))
-    return (wide.select("account_id", head.alias("_head"), F.to_json(legs).alias("_legs"))
-            .select("account_id", body.alias("json")))
+    # One object for each member, joined without their braces: two symbols may have the same name in lower case.
+    members = F.array(F.to_json(F.struct(F.date_format("date", "yyyy-MM-dd").alias("date"))),
+                      *[F.to_json(F.create_map(name, F.round(weight, places)))
+                        for name, weight in ((F.lower("sym0"), "_0"), (F.lower("sym1"), "_1"), (F.lit("cash"), "_2"))])
+    inside = F.transform(members, lambda m: F.substr(m, F.lit(2), F.length(m) - 2))
+    return wide.select("account_id", F.concat(F.lit("{"), F.array_join(F.filter(inside, lambda m: m != ""), ","), F.lit("}")).alias("json"))
 
 
 def recommendation_messages(recs: DataFrame, places: int = 4) -> DataFrame:

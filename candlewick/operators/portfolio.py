@@ -99,16 +99,18 @@ def decision_grid(weights: DataFrame, universes: DataFrame, decisions: DataFrame
     fall within its published span.  The span is expanded to calendar days
     and joined on ``(universe_id, date)``, which spreads a universe with
     many strategies across tasks instead of pairing them on the universe key
-    alone.
+    alone.  Days and weights grow with the strategies, and the planner takes
+    them for less than they are, so these joins are told to merge both sides
+    rather than copy one to every task.
     """
     spans = strategy_spans(weights)
     days = spans.select("strategy_id", "universe_id",
                         F.explode(F.sequence("first_date", "last_date")).alias("date"))
     test = decisions.where(F.col("split") == "test").select(
         "universe_id", "date", "next_date", "k", "step", "sym0", "sym1", "r0", "r1")
-    grid = days.join(test, ["universe_id", "date"])
+    grid = days.hint("merge").join(test, ["universe_id", "date"])
     held = wide_weights(weights, universes)
-    grid = grid.join(held, ["strategy_id", "date"], "left")
+    grid = grid.join(held.hint("merge"), ["strategy_id", "date"], "left")
     return grid.withColumns({c: F.coalesce(F.col(c), F.lit(0.0)) for c in LEG_WEIGHTS})
 
 
@@ -190,8 +192,8 @@ def cost_report(ledger_rows: DataFrame, initial: float = INITIAL_BALANCE) -> Dat
 
 
 def with_benchmark(equity: DataFrame, bench: DataFrame) -> DataFrame:
-    """Strategy equity and its universe's buy-and-hold value on common dates."""
-    return equity.join(bench.withColumnRenamed("value", "bench_value"), ["universe_id", "date"])
+    """Strategy equity and its universe's buy-and-hold value on common dates; both are merged, as both grow."""
+    return equity.join(bench.withColumnRenamed("value", "bench_value").hint("merge"), ["universe_id", "date"])
 
 
 def best_fixed_mix(decisions: DataFrame, parts: int = 10, fee: float = FEE, eta: float = EMA_RATE,

@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from candlewick.operators import portfolio as px
+from candlewick.operators import scoring as sc
 from candlewick.plans import queries as q
 
 
@@ -58,3 +59,17 @@ def test_every_window_has_a_partition_key(spark, sf001):
 def test_ledger_has_no_python(spark, sf001):
     text = plan(ledger_steps(spark, sf001))
     assert "Window" in text and "Python" not in text and "Pandas" not in text
+
+
+def merged_on(df, *keys):
+    side = r"\[" + ", ".join(rf"{k}#\d+" for k in keys) + r"\]"
+    return re.search(f"SortMergeJoin {side}, {side}", plan(df))
+
+
+def test_days_weights_and_windows_are_not_copied_to_every_task(spark, sf001):
+    """They hold many times the bytes that the planner expects of them."""
+    grid = px.decision_grid(q.target_weights(spark, sf001), q.universes(spark, sf001), q.decisions(spark, sf001))
+    assert merged_on(grid, "universe_id", "date") and merged_on(grid, "strategy_id", "date")
+    assert merged_on(q.aligned_rows(spark, sf001), "universe_id", "date")
+    split = q.split_rows(spark, sf001)
+    assert merged_on(sc.lookback_vectors(split, q.ledger_rows(spark, sf001, split)), "universe_id", "date")

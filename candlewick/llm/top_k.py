@@ -1,11 +1,12 @@
 """Exact search for the highest inner products among integer vectors.
 
 Vectors are sparse rows of integer weights: zero components carry no term.
-Stored vectors are dealt into blocks, each with a posting array a term
-(component).  A query visits its terms one after the other and adds weight
+Stored vectors are dealt to tasks and stay there, in blocks with a posting
+array a term (component); the queries, which are far fewer, are read from
+shared files by every task, a few hundred at a time.  A query visits its terms one after the other and adds weight
 times postings into a dense array of scores over the block, so every pair is
-scored exactly.  Each block then gives its highest scores, and the merge of
-all blocks keeps the best of them.
+scored exactly.  Each task then gives its highest scores, and the merge of
+all tasks keeps the best of them.
 """
 
 from __future__ import annotations
@@ -14,13 +15,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.dataset as ds
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.session import ship_package
+from candlewick.llm.rows import open_folder
+from candlewick.session import new_work_dir, ship_package
 
-#: Stored vectors scored together, and queries that one task carries at a time.
+#: Stored vectors scored together, queries read at a time, and queries scored together.
 BLOCK_ROWS, BLOCK_QUERIES, STEP = 16_384, 512, 64
+#: Stored vectors that a task holds while it reads all queries once.
+HELD_ROWS = 65_536
 
 
 def accumulate(queries: np.ndarray, postings: np.ndarray) -> np.ndarray:
@@ -58,6 +63,44 @@ def integer_vectors(table: DataFrame, key: str, vector: str, scale: int) -> Data
             .select("id", F.transform("v", lambda x: F.floor(x * scale).cast("long")).alias("weights")))
 
 
+def matrix(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Ids in ascending order and their weights, short vectors filled up with zeros."""
+    ids, lists = (pa.concat_arrays(c.chunks) if isinstance(c, pa.ChunkedArray) else c for c in rows.select(["id", "weights"]).columns)
+    sizes = np.asarray(lists.value_lengths())
+    out = np.zeros((len(ids), max(sizes, default=0)), np.int64)
+    out[np.arange(out.shape[1]) < sizes[:, None]] = lists.flatten().to_numpy()
+    order = np.argsort(ids.to_numpy(), kind="stable")
+    return ids.to_numpy()[order], out[order]
+
+
+def score_queries(folder: str, stored: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
+    """For every query in the folder's files, the ``k`` best of some stored vectors."""
+    blocks = [(ids, np.ascontiguousarray(weights.T))
+              for ids, weights in (matrix(stored.slice(i, BLOCK_ROWS)) for i in range(0, stored.num_rows, BLOCK_ROWS))]
+    store, path = open_folder(folder)
+    queries = ds.dataset(path, format="parquet", filesystem=store)
+    for batch in queries.to_batches(batch_size=BLOCK_QUERIES, batch_readahead=1, fragment_readahead=1, use_threads=False):
+        query_ids, query_weights = matrix(batch)
+        found = []
+        for i in range(0, len(query_ids), STEP):
+            some = query_ids[i:i + STEP]
+            near = [[] for _ in some]
+            for ids, postings in blocks:
+                terms = min(len(postings), query_weights.shape[1])
+                scores = accumulate(query_weights[i:i + STEP, :terms], postings[:terms])
+                own = np.searchsorted(ids, some, "right") - np.searchsorted(ids, some)
+                for query, row, skip, out in zip(some, scores, own, near):
+                    at = best(row, k + skip)
+                    at = at[ids[at] != query]
+                    out.append((ids[at], row[at].astype(np.int64)))
+            for query, out in zip(some, near):
+                ids, scores = (np.concatenate(c) for c in zip(*out))
+                at = np.lexsort((ids, -scores))[:k]
+                found.append((np.full(len(at), query), ids[at], scores[at]))
+        if found:
+            yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*found)], ["query_id", "vec_id", "score"])
+
+
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` stored vectors with the highest inner product for each query.
 
@@ -68,46 +111,23 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """
     spark = vectors.sparkSession
     ship_package(spark)
-    count = vectors.count()
-    blocks = max(1, -(-count // BLOCK_ROWS))
-    asked = max(1, -(-queries.count() // BLOCK_QUERIES))
-
-    def packed(rows: DataFrame, block) -> DataFrame:
-        """A block's rows as one record: bounded by the block size."""
-        return rows.withColumn("block", block).groupBy("block").agg(F.collect_list(F.struct("id", "weights")).alias("rows"))
-
-    stored = packed(vectors, F.pmod(F.xxhash64("id"), F.lit(blocks)))
-    wanted = (packed(queries, F.pmod(F.xxhash64("id"), F.lit(asked))).select(F.col("rows").alias("queries"))
-              .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))))
-
-    def matrix(rows: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
-        ids = rows.values.field("id").to_numpy()
-        lists = rows.values.field("weights")
-        sizes = np.asarray(lists.value_lengths())
-        out = np.zeros((len(ids), max(sizes, default=0)), np.int64)
-        out[np.arange(out.shape[1]) < sizes[:, None]] = lists.flatten().to_numpy()
-        order = np.argsort(ids, kind="stable")
-        return ids[order], out[order]
+    asked = new_work_dir(spark, "queries")
+    queries.select("id", "weights").write.mode("overwrite").parquet(asked)
+    parts = max(spark.sparkContext.defaultParallelism, -(-vectors.count() // HELD_ROWS))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, rows = [], 0
         for batch in batches:
-            for stored_rows, query_rows in zip(*batch.columns):
-                ids, weights = matrix(stored_rows)
-                query_ids, query_weights = matrix(query_rows)
-                terms = min(weights.shape[1], query_weights.shape[1])
-                postings = np.ascontiguousarray(weights[:, :terms].T)
-                found = []
-                for i in range(0, len(query_ids), STEP):
-                    scores = accumulate(query_weights[i:i + STEP, :terms], postings)
-                    for query, row in zip(query_ids[i:i + STEP], scores):
-                        at = best(row, k + 1)
-                        at = at[ids[at] != query]
-                        found.append((np.full(len(at), query), ids[at], row[at].astype(np.int64)))
-                if found:
-                    yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*found)], ["query_id", "vec_id", "score"])
-
-    pairs = stored.join(wanted, "block").select("rows", "queries").repartition(blocks * asked)
+            for start in range(0, batch.num_rows, BLOCK_ROWS):
+                held.append(batch.slice(start, BLOCK_ROWS))
+                rows += held[-1].num_rows
+                if rows >= HELD_ROWS:
+                    yield from score_queries(asked, pa.Table.from_batches(held), k)
+                    held, rows = [], 0
+        if rows:
+            yield from score_queries(asked, pa.Table.from_batches(held), k)
+
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (pairs.mapInArrow(score, "query_id long, vec_id long, score long")
+    return (vectors.select("id", "weights").repartition(parts, "id").mapInArrow(score, "query_id long, vec_id long, score long")
             .withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

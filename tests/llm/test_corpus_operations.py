@@ -166,6 +166,13 @@ def test_top_k_equals_brute_force_with_ties(spark):
     assert got == {q: sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items() if i != q)[:5] for q in range(0, 300, 20)}
 
 
+def test_top_k_moves_each_stored_vector_once(spark):
+    """Stored vectors are not packed into large records, nor copied for each group of queries."""
+    vectors = spark.range(100).select("id", F.array("id").alias("weights"))
+    plan = top_k.top_k(vectors, vectors, 3)._jdf.queryExecution().executedPlan().toString()
+    assert "collect_list" not in plan and "Join" not in plan and plan.count("MapInArrow") == 1
+
+
 def test_near_copies(docs):
     found = {r.doc_id: r for r in near_dedup.find_near_copies(docs).collect()}
     assert found[7].class_id == 6 and not found[7].kept and found[6].class_size == 2

@@ -76,22 +76,30 @@ def validate_weights(weights: DataFrame, legs: DataFrame) -> DataFrame:
     """Per strategy and published date: legs present, nulls, foreign symbols, sum.
 
     Legs are the universe's two symbols and CASH; identical repeated rows
-    count once.
+    count once.  Hardly any rows share a key, so they move to their day first:
+    combining them before would hold all of a task's input in memory.  Symbols
+    are then counted in two steps, one row a symbol and one a day.
     """
-    rows = weights.dropDuplicates(["strategy_id", "universe_id", "date", "symbol", "weight"])
+    rows = weights.repartition("strategy_id", "date")
     tagged = rows.join(legs, "universe_id", "left")
     s = F.col("symbol")
     is_leg = (s == F.col("sym0")) | (s == F.col("sym1")) | (s == F.lit(CASH))
     is_leg = F.coalesce(is_leg, F.lit(False))
     w = F.col("weight")
-    out = tagged.groupBy("strategy_id", "date").agg(
-        F.count_distinct(F.when(is_leg, s)).cast("int").alias("n_legs"),
-        F.count_distinct(F.when(is_leg & w.isNull(), s)).cast("int").alias("null_legs"),
-        F.count_distinct(F.when(~is_leg, s)).cast("int").alias("foreign"),
+    symbols = tagged.groupBy("strategy_id", "date", "symbol").agg(
+        F.max(is_leg.cast("int")).alias("_leg"),
+        F.max((is_leg & w.isNull()).cast("int")).alias("_null"),
+        F.max((~is_leg & s.isNotNull()).cast("int")).alias("_foreign"),
         F.max(F.when(s == F.col("sym0"), w)).alias("_w0"),
         F.max(F.when(s == F.col("sym1"), w)).alias("_w1"),
         F.max(F.when(s == F.lit(CASH), w)).alias("_wc"),
-        F.coalesce(F.min(F.when(is_leg, w)), F.lit(0.0)).alias("_min"))
+        F.min(F.when(is_leg, w)).alias("_min"))
+    out = symbols.groupBy("strategy_id", "date").agg(
+        F.sum("_leg").cast("int").alias("n_legs"),
+        F.sum("_null").cast("int").alias("null_legs"),
+        F.sum("_foreign").cast("int").alias("foreign"),
+        *[F.max(c).alias(c) for c in ("_w0", "_w1", "_wc")],
+        F.coalesce(F.min("_min"), F.lit(0.0)).alias("_min"))
     # Summed in leg order, so the result does not depend on row order.
     total = (F.coalesce("_w0", F.lit(0.0)) + F.coalesce("_w1", F.lit(0.0))
              + F.coalesce("_wc", F.lit(0.0)))

@@ -7,7 +7,9 @@ import re
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from candlewick.operators import features as fx
 from candlewick.operators import portfolio as px
+from candlewick.operators import quality as qx
 from candlewick.operators import scoring as sc
 from candlewick.plans import queries as q
 
@@ -73,3 +75,10 @@ def test_days_weights_and_windows_are_not_copied_to_every_task(spark, sf001):
     assert merged_on(q.aligned_rows(spark, sf001), "universe_id", "date")
     split = q.split_rows(spark, sf001)
     assert merged_on(sc.lookback_vectors(split, q.ledger_rows(spark, sf001, split)), "universe_id", "date")
+
+
+def test_weight_checks_move_rows_once_before_they_combine_them(spark, sf001):
+    checks = qx.validate_weights(q.target_weights(spark, sf001), fx.universe_legs(q.universes(spark, sf001)))
+    text = plan(checks)
+    assert "Expand" not in text
+    assert len(re.findall(r"Exchange hashpartitioning\(strategy_id#\d+, date#\d+", text)) == 1

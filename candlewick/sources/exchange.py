@@ -23,6 +23,7 @@ serves pages recorded earlier, for replays and offline runs.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import importlib
 import json
 import time
@@ -84,12 +85,31 @@ class HttpTransport:
             return err.code, err.read().decode("utf-8", "replace")
 
 
+#: Folder of an archive whose pages are stored by pair.
+BY_PAIR = "by_pair"
+
+
+def pair_folder(exchange: str, pair: str) -> str:
+    """Where an archive keeps a pair's pages; the name is a digest, as pairs may hold any character."""
+    return f"{BY_PAIR}/folder={hashlib.sha256(f'{exchange} {pair}'.encode()).hexdigest()}"
+
+
+def write_archive(pages, path: str) -> None:
+    """Store recorded pages for :class:`ArchiveTransport`, one folder a pair."""
+    from pyspark.sql import functions as F
+    folder = F.sha2(F.concat_ws(" ", "exchange", "pair"), 256)
+    (pages.select("exchange", "pair", "range_end", "cursor", "status", "body", folder.alias("folder"))
+     .repartition("folder").write.mode("overwrite").partitionBy("folder").parquet(f"{path}/{BY_PAIR}"))
+
+
 class ArchiveTransport:
     """Serves recorded pages from a Parquet archive keyed by request cursor.
 
     The archive has ``exchange, pair, range_end, cursor, status, body``; a
     request not in it answers an empty page.  Each executor loads only the
-    rows of the pairs it is asked for.
+    rows of the pairs it is asked for.  In an archive that
+    :func:`write_archive` wrote, these have a folder of their own, so that
+    no reader opens the files of other pairs.
     """
 
     def __init__(self, path: str):
@@ -100,9 +120,16 @@ class ArchiveTransport:
         key = (exchange, pair)
         if key not in self._pages:
             import pyarrow.dataset as ds
-            table = ds.dataset(self.path, format="parquet").to_table(
-                filter=(ds.field("exchange") == exchange) & (ds.field("pair") == pair),
-                columns=["range_end", "cursor", "status", "body"])
+            from pyarrow import fs
+            store, base = fs.FileSystem.from_uri(self.path) if ":/" in self.path else (fs.LocalFileSystem(), self.path)
+            own = f"{base}/{pair_folder(exchange, pair)}"
+            where = (ds.field("exchange") == exchange) & (ds.field("pair") == pair)
+            if store.get_file_info(f"{base}/{BY_PAIR}").type != fs.FileType.NotFound:
+                if store.get_file_info(own).type == fs.FileType.NotFound:
+                    return self._pages.setdefault(key, {})
+                base = own
+            table = ds.dataset(base, format="parquet", filesystem=store).to_table(
+                filter=where, columns=["range_end", "cursor", "status", "body"])
             cols = [table.column(n).to_pylist() for n in ["range_end", "cursor", "status", "body"]]
             self._pages[key] = {(e, c): (s, b) for e, c, s, b in zip(*cols)}
         return self._pages[key]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import pathlib
 import tempfile
 
 import pandas as pd
@@ -85,3 +86,15 @@ def test_an_unreadable_page_is_requested_again():
     assert sum(len(json.loads(r[-1])) for r in whole) == 6
     with pytest.raises(RuntimeError, match="unreadable page, 3 times"):
         read_cut_off(3)
+
+
+def test_an_archive_opens_only_the_files_of_the_pair_asked_for(spark):
+    """Pages made up for this test; the other pair's file is cut off, so that reading it would fail."""
+    end, path = dt.date(2024, 1, 5), tempfile.mkdtemp(prefix="archive-", dir=spark.conf.get("spark.checkpoint.dir"))
+    rows = [("binance", pair, end, "0", 200, f'["{pair}"]') for pair in ("AUSDT", "B/%USDT")]
+    exchange.write_archive(spark.createDataFrame(rows, "exchange string, pair string, range_end date, cursor string, status int, body string"), path)
+    for file in (pathlib.Path(path) / exchange.pair_folder("binance", "AUSDT")).glob("*.parquet"):
+        file.write_bytes(b"cut off")
+    answer = exchange.ArchiveTransport(path)
+    assert answer("binance", "B/%USDT", "0", 1000, end) == (200, '["B/%USDT"]')
+    assert answer("binance", "CUSDT", "0", 1000, end) == (200, "[]")

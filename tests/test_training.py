@@ -52,3 +52,11 @@ def test_rollout_rewards_match_a_direct_episode(spark):
         want = tr.episode_reward(net, g[WIDE_FEATURES].to_numpy().astype(np.float32),
                                  g.a0_close.to_numpy(), g.a1_close.to_numpy())
         assert got[(uid, 0)] == pytest.approx(want) and got[(uid, 1)] == pytest.approx(want)
+
+
+def test_episodes_that_run_together_equal_single_ones():
+    chance = np.random.default_rng(5)
+    net = tr.random_network([443, 16, 8, 3], seed=6)
+    episodes = [(chance.normal(size=(n, 22)).astype(np.float32), 100 + chance.random(n), 50 + chance.random(n))
+                for n in (150, 21, 22, 0, 86, 85, 20, 149)]
+    assert tr.episode_rewards(net, episodes) == pytest.approx([tr.episode_reward(net, *e) for e in episodes], rel=1e-9)

@@ -24,6 +24,12 @@ def test_indicators_stay_in_the_jvm(spark, sf001):
     assert "Window" in text
 
 
+def test_deviations_are_computed_once(spark, sf001):
+    text = plan(q.rolling_correlation(spark, sf001))
+    assert len(re.findall(r"stddev_samp\(a0_daily_return#\d+\) windowspecdefinition", text)) == 1
+    assert len(re.findall(r"stddev_samp\(close#\d+\) windowspecdefinition", plan(q.indicators(spark, sf001)))) == 1
+
+
 def test_date_and_symbol_filters_reach_the_scan(spark, sf001):
     spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
     df = q.filter_date_range(spark, sf001, "2025-01-01", "2025-06-30")

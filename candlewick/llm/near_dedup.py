@@ -51,7 +51,7 @@ RARE_BONUS, RARE_SHARE = 0.1, 1e-4
 #: Shingles that one sampling step handles together.
 STEP = 1 << 15
 #: Bytes of text that a worker handles at a time; its arrays take about twenty times as much.
-SLICE = 1 << 20
+SLICE = 1 << 18
 
 
 def shingle_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -24,6 +24,8 @@ from candlewick.session import ship_package
 
 #: Bytes of a word's beginning that count as features beside the whole word.
 PREFIXES = (4, 5)
+#: Bytes of text that a worker handles at a time; the hashes of its words and their order take about thirty times as much.
+SLICE = 1 << 18
 #: Features a category, folds, and the weight of the penalty on large coefficients.
 FEATURES, FOLDS, PENALTY = 128, 4, 0.1
 
@@ -88,7 +90,7 @@ def telling_features(sample: DataFrame, categories: list[str], text: str, count:
     """For each category the features most associated with it (log-likelihood ratio), as sorted hashes."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole, 0)):
+        for batch in (part for whole in batches for part in slices(whole, 0, SLICE)):
             hashes, row = text_features(batch.column(0))
             order = np.lexsort((row, hashes))
             hashes, row = hashes[order], row[order]
@@ -128,7 +130,7 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], key: st
     features = telling_features(sample, categories, text, FEATURES)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole, 0)):
+        for batch in (part for whole in batches for part in slices(whole, 0, SLICE)):
             packed = np.packbits(presence(batch.column(0), features).astype(bool), axis=1)
             yield pa.record_batch([pa.array([r.tobytes() for r in packed], pa.binary()), *batch.columns[1:]],
                                   ["bits", "lot", *categories])
@@ -152,6 +154,17 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], key: st
     return Chain(features, links)
 
 
+def chain_scores(texts: pa.Array, chain: Chain) -> pa.StructArray:
+    """The probability of each category for each text."""
+    parts = [np.zeros((0, len(chain.links)))]
+    for batch in slices(pa.record_batch([texts], ["text"]), 0, SLICE):
+        x = presence(batch.column(0), chain.features)
+        for link in chain.links:
+            x = np.column_stack([x, _probability(np.append(link.intercept, link.weights), x)])
+        parts.append(x[:, len(chain.features):].astype(np.float64))
+    return pa.StructArray.from_arrays([pa.array(c) for c in np.concatenate(parts).T], [link.category for link in chain.links])
+
+
 def score_toxicity(docs: DataFrame, chain: Chain, text: str = "text", scores: str = "toxicity") -> DataFrame:
     """Add the column ``scores``: a struct with the probability of each category for the whole text.
 
@@ -162,14 +175,7 @@ def score_toxicity(docs: DataFrame, chain: Chain, text: str = "text", scores: st
 
     @F.arrow_udf(f"struct<{', '.join(f'`{n}`: double' for n in names)}>")
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for whole in batches:
-            parts = []
-            for batch in slices(pa.record_batch([whole], ["text"]), 0):
-                x = presence(batch.column(0), chain.features)
-                for link in chain.links:
-                    x = np.column_stack([x, _probability(np.append(link.intercept, link.weights), x)])
-                parts.append(x[:, len(chain.features):].astype(np.float64))
-            table = np.concatenate(parts) if parts else np.zeros((0, len(names)))
-            yield pa.StructArray.from_arrays([pa.array(c) for c in table.T], names)
+        for texts in batches:
+            yield chain_scores(texts, chain)
 
     return docs.withColumn(scores, scored(F.col(text)))

@@ -10,6 +10,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import pyarrow as pa
@@ -223,6 +224,18 @@ def test_toxic_texts_are_found_in_unseen_documents(spark):
     assert sum((r.toxicity.toxic > 0.5) == (r.doc_id % 5 == 0) for r in unseen) >= 196
 
 
+def test_memory_for_scoring_is_not_that_of_the_whole_batch():
+    texts = pa.array([LONG] * 2000)
+    chain = toxicity.Chain(words.word_hashes(texts[:1])[0][:1], [toxicity.Link("toxic", -1.0, [3.0])])
+    tracemalloc.start()
+    try:
+        scores = toxicity.chain_scores(texts, chain)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(scores) == len(texts) and peak < 16 << 20
+
+
 def test_importance_sample_has_its_size_and_prefers_the_target(spark):
     rows = spark.createDataFrame([(i, " ".join(RANDOM.choices(VOCABULARY, k=30)).upper() if i % 4 == 0 else " ".join(RANDOM.choices(VOCABULARY, k=30)))
                                   for i in range(400)], "doc_id long, text string")
